@@ -1,0 +1,55 @@
+"""Keyed merges into stored Parquet tables, rewriting only touched partitions.
+
+A stored table is partitioned by a column derived from the merge key (a
+hash bucket of a record id, or a month).  A merge reads only the partitions
+the batch touches, combines old and new rows per key with an idempotent
+rule, and replaces exactly those partitions with dynamic partition
+overwrite.  Spark stages the new files and swaps partitions at job commit,
+so a failed merge leaves the previous table in place, and re-merging a batch
+already merged yields the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
+                     combine: Callable[[DataFrame], DataFrame], schema: str) -> None:
+    """Merge ``batch`` into the table at ``path``.
+
+    ``batch`` must already carry ``partition_col``.  ``combine`` receives the
+    union of stored rows of the touched partitions and the batch, and
+    returns the merged rows (with ``partition_col``).  It must be idempotent
+    (merging the same rows twice changes nothing) and order-free.
+    """
+    if path_exists(spark, path):
+        touched = batch.select(partition_col).distinct()
+        stored = (spark.read.schema(schema).parquet(path)
+                  .join(touched, partition_col, "left_semi"))
+        rows = stored.unionByName(batch.select(*stored.columns))
+    else:
+        rows = batch
+    merged = combine(rows)
+    # Materialise before overwriting the files the plan reads from.
+    from vitrine.session import scratch_root
+
+    scratch_root(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def hash_bucket(key: str, buckets: int) -> F.Column:
+    """A stable bucket number of a key column, for partitioning a keyed table."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
