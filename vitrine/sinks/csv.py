@@ -8,6 +8,8 @@ field and empty text is a quoted empty field, so the two stay apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -38,9 +40,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark's reader turns a quoted empty field into the null value; reading it
+# as this marker first keeps empty text and null apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an export back with declared types."""
+    """Read an export back with declared types (empty text stays empty, null stays null)."""
     read_opts = dict(CSV_OPTIONS)
-    read_opts["emptyValue"] = ""
-    return (spark.read.schema(schema).options(**read_opts).option("multiLine", "true")
-            .option("mode", "FAILFAST").csv(path))
+    read_opts["emptyValue"] = _EMPTY_MARK
+    df = (spark.read.schema(schema).options(**read_opts).option("multiLine", "true")
+          .option("mode", "FAILFAST").csv(path))
+    fixed = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name))
+             .alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+             for f in df.schema.fields]
+    return df.select(*fixed)
