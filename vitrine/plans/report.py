@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date, month_start
 from vitrine.functions.labels import label_key, label_matches
-from vitrine.functions.numbers import guarded_percent, mean2, round2, sum_or_zero
+from vitrine.functions.numbers import guarded_percent, round2
 from vitrine.functions.zones import ACTIVE, status_label, reputation_zone
 from vitrine.sources.tables import SourceTables
 
@@ -134,12 +134,14 @@ def monthly_traffic_keyed(traffic: DataFrame, myspace: DataFrame, media_tools: D
     lookup = _keyed(media_tools.select("erp_shop_id", "shop_label", "franchise_label"),
                     "franchise_label", franchise)
     bridge = links.join(lookup, "erp_shop_id", "inner")
-    keys = ["erp_shop_id", "shop_label", "franchise_label", "shop_status", "page_id", "date",
-            "_fkey"]
-    return (page_month.join(bridge, "page_id", "inner")
+    # Grouping on the plain label (a hash aggregation); the collated key is a
+    # function of it and is added after.
+    keys = ["erp_shop_id", "shop_label", "franchise_label", "shop_status", "page_id", "date"]
+    return (page_month.join(bridge.drop("_fkey"), "page_id", "inner")
             .withColumn("erp_shop_id", _shop_id())
             .groupBy(*keys)
-            .agg(*[F.sum(out).alias(out) for _, out in MONTHLY_MEASURES]))
+            .agg(*[F.sum(out).alias(out) for _, out in MONTHLY_MEASURES])
+            .withColumn("_fkey", label_key("franchise_label")))
 
 
 def monthly_performance(traffic: DataFrame, myspace: DataFrame, media_tools: DataFrame,
@@ -152,7 +154,9 @@ def monthly_performance(traffic: DataFrame, myspace: DataFrame, media_tools: Dat
 def detail_keyed(t: SourceTables, franchise: str | None, medium: str = DEFAULT_MEDIUM,
                  since=DEFAULT_SINCE) -> DataFrame:
     """Shop-period detail carrying ``_fkey``; all franchises when ``franchise`` is None."""
-    keys = ["period", "shop_id", "_fkey"]
+    # One franchise: every row has the same key, so joins need only the
+    # (period, shop) pair.  All franchises: the key joins rows of one franchise.
+    keys = ["period", "shop_id"] if franchise is not None else ["period", "shop_id", "_fkey"]
     completion = (_keyed(t.completion_history, "franchise_label", franchise)
                   .where(F.col("shop_status").isNotNull())
                   .select("period", "shop_id", "shop_label", "shop_status", "franchise_label",
@@ -167,6 +171,8 @@ def detail_keyed(t: SourceTables, franchise: str | None, medium: str = DEFAULT_M
                                      t.lookup_media_tools, franchise, since)
                .select(F.col("date").alias("period"), F.col("erp_shop_id").alias("shop_id"),
                        F.col("page_id").alias("page_id_right"), *DETAIL_TRAFFIC, "_fkey"))
+    if franchise is not None:
+        replies, ratings, traffic = (df.drop("_fkey") for df in (replies, ratings, traffic))
     detail = (completion.join(replies, keys, "left")
               .join(ratings, keys, "left")
               .join(traffic, keys, "left"))
@@ -193,26 +199,63 @@ def reputation_zones(detail: DataFrame, threshold: float = 4.2, min_reviews: int
         "period", "shop_id", "rating", "total_reviews", "color_category")
 
 
+MEAN_KPIS = {"avg_completion_rate": "completion_rate", "avg_reviews": "total_reviews",
+             "avg_rating": "rating", "avg_response_rate": "reply_rate",
+             "impressions_avg": "impressions_total", "actions_avg": "actions_total",
+             "website_clicks_avg": "website_clicks", "call_clicks_avg": "call_clicks"}
+SUM_KPIS = {"impressions_sum": "impressions_total", "actions_sum": "actions_total",
+            "website_clicks_sum": "website_clicks", "call_clicks_sum": "call_clicks"}
+ZONES = ("red", "orange", "grey", "green")
+
+
+def _kpi_partials(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Mergeable KPI parts: row counts, exact decimal sums and value counts."""
+    zone = F.col("color_category")
+    parts = [F.count(F.lit(1)).alias("active_shops")]
+    for name, src in MEAN_KPIS.items():
+        parts += [F.sum(F.col(src).cast("decimal(30,6)")).alias(f"_s_{name}"),
+                  F.count(src).alias(f"_n_{name}")]
+    parts += [F.count_if(zone == F.lit(z)).alias(f"{z}_count") for z in ZONES]
+    parts += [F.sum(F.col(src).cast("double")).alias(f"_t_{name}")
+              for name, src in SUM_KPIS.items()]
+    return rows.groupBy(*group_cols).agg(*parts)
+
+
+def _merge_partials(parts: DataFrame, group_cols: list[str]) -> DataFrame:
+    summed = [c for c in parts.columns if c not in group_cols]
+    return parts.groupBy(*group_cols).agg(*[F.sum(c).alias(c) for c in summed])
+
+
+def _kpi_finals(parts: DataFrame, group_cols: list[str]) -> DataFrame:
+    def mean(name):
+        return round2(F.col(f"_s_{name}").cast("double") / F.col(f"_n_{name}").cast("double"))
+
+    cols = {"active_shops": F.col("active_shops")}
+    cols.update({name: mean(name) for name in MEAN_KPIS})
+    cols.update({f"{z}_count": F.col(f"{z}_count") for z in ZONES})
+    cols.update({name: F.coalesce(F.col(f"_t_{name}"), F.lit(0.0)) for name in SUM_KPIS})
+    return parts.select(*group_cols, *[cols[c].alias(c) for c in KPI_COLUMNS])
+
+
 def kpis(detail: DataFrame, group_cols: list[str], active_label: str = ACTIVE,
          threshold: float = 4.2, min_reviews: int = 50, missing: str = "green") -> DataFrame:
-    """The seventeen KPIs of the active detail rows, per ``group_cols``."""
+    """The seventeen KPIs of the active detail rows, per ``group_cols``.
+
+    Means are exact decimal sums over value counts, so the result does not
+    depend on how rows are partitioned.  When grouping by the collated
+    franchise key, rows are first aggregated by the plain label (a hash
+    aggregation) and the few partial rows are then merged per key.
+    """
     rows = (with_zone(detail, threshold, min_reviews, missing)
             .withColumn("reply_rate", round2(guarded_percent("answered_reviews", "total_reviews")))
             .where(F.col("shop_status") == F.lit(active_label)))
-    zone = F.col("color_category")
-    aggs = [
-        F.count(F.lit(1)).alias("active_shops"),
-        mean2("completion_rate").alias("avg_completion_rate"),
-        mean2("total_reviews").alias("avg_reviews"),
-        mean2("rating").alias("avg_rating"),
-        mean2("reply_rate").alias("avg_response_rate"),
-        *[F.count_if(zone == F.lit(z)).alias(f"{z}_count")
-          for z in ("red", "orange", "grey", "green")],
-    ]
-    for src, name in (("impressions_total", "impressions"), ("actions_total", "actions"),
-                      ("website_clicks", "website_clicks"), ("call_clicks", "call_clicks")):
-        aggs += [sum_or_zero(src).alias(f"{name}_sum"), mean2(src).alias(f"{name}_avg")]
-    return rows.groupBy(*group_cols).agg(*aggs)
+    if "_fkey" in group_cols:
+        plain = ["franchise_label" if c == "_fkey" else c for c in group_cols]
+        parts = _kpi_partials(rows, plain).withColumn("_fkey", label_key("franchise_label"))
+        parts = _merge_partials(parts.drop("franchise_label"), group_cols)
+    else:
+        parts = _kpi_partials(rows, group_cols)
+    return _kpi_finals(parts, group_cols)
 
 
 def period_kpis(detail: DataFrame, **zone_params) -> DataFrame:
