@@ -1,4 +1,12 @@
-"""Ranking with ties: rank = 1 + number of rows with a strictly larger value."""
+"""Ranking with ties: rank = 1 + number of rows with a strictly larger value.
+
+Ranking a large group with a window would sort the whole group in one task
+(a franchise may hold a third of all shops).  Here rows are first counted
+per (group, value); a window over the group's *distinct values* turns those
+counts into ranks, and the ranks are joined back.  A window partition then
+holds one row per distinct value, and reply rates with two decimals, say,
+have at most 10 001 of them.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +14,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_ranks(df: DataFrame, partition_cols: list[str], value_col: str,
+                name: str = "rank") -> DataFrame:
+    """Per group and distinct value: its competition rank (descending) and row count."""
+    counts = (df.groupBy(F.struct(*partition_cols).alias("_g"), value_col)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    before = (Window.partitionBy("_g").orderBy(F.col(value_col).desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.withColumn(
+        name, (F.lit(1) + F.coalesce(F.sum("_c").over(before), F.lit(0))).cast("long"))
+
+
 def rank_desc(df: DataFrame, partition_cols: list[str], value_col: str,
               name: str = "rank") -> DataFrame:
-    """Competition rank by descending value within each partition (ties share)."""
-    w = Window.partitionBy(*partition_cols).orderBy(F.col(value_col).desc())
-    return df.withColumn(name, F.rank().over(w).cast("long"))
+    """Every row with its competition rank by descending value within its group."""
+    ranks = value_ranks(df, partition_cols, value_col, name).select(
+        F.struct("_g", value_col).alias("_gv"), name)
+    keyed = df.withColumn("_gv", F.struct(F.struct(*partition_cols).alias("_g"),
+                                          F.col(value_col)))
+    return keyed.join(ranks, "_gv", "inner").drop("_gv")
 
 
 def top_k_per_group(df: DataFrame, partition_cols: list[str], value_col: str, k: int,
                     name: str = "rank") -> DataFrame:
-    """Rows whose competition rank within their group is at most ``k``."""
-    return rank_desc(df, partition_cols, value_col, name).where(F.col(name) <= k)
+    """Rows whose competition rank within their group is at most ``k`` (ties kept)."""
+    ranks = (value_ranks(df, partition_cols, value_col, name).where(F.col(name) <= k)
+             .select(F.struct("_g", value_col).alias("_gv"), name))
+    keyed = df.withColumn("_gv", F.struct(F.struct(*partition_cols).alias("_g"),
+                                          F.col(value_col)))
+    return keyed.join(ranks, "_gv", "inner").drop("_gv")
 
 
 def global_top_k(df: DataFrame, value_col: str, k: int, name: str = "rank") -> DataFrame:
