@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.models.persist import saved_and_reloaded
 from vitrine.plans.quality import canonical_id
 from vitrine.schemas import BOOLEAN_FLAGS
 from vitrine.sources.tables import SourceTables
@@ -82,7 +83,7 @@ def churn_risk(features: DataFrame, seed: int = 42) -> tuple[DataFrame, float]:
     """
     labelled = features.where(F.col("terminated").isNotNull())
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = churn_pipeline().fit(train)
+    model = saved_and_reloaded(churn_pipeline().fit(train), "churn_model")
     auc = BinaryClassificationEvaluator(labelCol="terminated").evaluate(model.transform(test))
     active = features.where(F.col("terminated") == 0)
     scored = (model.transform(active)
