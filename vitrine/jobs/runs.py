@@ -125,3 +125,21 @@ def run_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_scratch_path(spark, "current_reviews")
     merge_reviews(spark, read_table(spark, base_dir, "review_extract"), path)
     return read_current_reviews(spark, path)
+
+
+def run_review_reply_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly reply history rebuilt from the review feed, written and read back."""
+    from vitrine.jobs.maintenance import BACKFILL_SCHEMA, backfill_reply_history
+
+    path = new_scratch_path(spark, "reply_backfill")
+    backfill_reply_history(spark, table_path(base_dir, "review_extract"), path)
+    return read_history(spark, path, BACKFILL_SCHEMA)
+
+
+def run_daily_ratings_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating feed without exact copies, written and read back."""
+    from vitrine.jobs.maintenance import write_deduplicated_ratings
+
+    path = new_scratch_path(spark, "ratings_dedup")
+    write_deduplicated_ratings(spark, table_path(base_dir, "daily_pages_reviews"), path)
+    return spark.read.schema(schemas.DAILY_PAGES_REVIEWS).parquet(path)
