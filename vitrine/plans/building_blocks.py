@@ -20,7 +20,7 @@ from vitrine.functions.numbers import (guarded_percent, horizontal_sum, percent,
 from vitrine.functions.zones import ACTIVE, reputation_zone, status_label
 from vitrine.plans.report import (DEFAULT_FRANCHISE, DEFAULT_MEDIUM, DEFAULT_SINCE,
                                   monthly_traffic_keyed, shop_period_detail)
-from vitrine.plans.snapshots import _latest_attributes
+from vitrine.plans.snapshots import latest_attributes
 from vitrine.sources.tables import SourceTables, read_table
 
 LINK_FLAG_INTS = ["has_facebook", "has_instagram", "has_linkedin", "has_pinterest", "has_x",
@@ -128,7 +128,7 @@ def run_spine_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_group_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shop of the review feed, its attributes taken together from its latest loaded row."""
-    return _latest_attributes(read_table(spark, base_dir, "review_extract"), "erp_shop_id",
+    return latest_attributes(read_table(spark, base_dir, "review_extract"), "erp_shop_id",
                               ["shop_label", "franchise_label", "shop_status"], "ingested_at",
                               {"total_reviews": (F.count(F.lit(1)), F.sum)}).drop("total_reviews")
 

@@ -43,7 +43,7 @@ def completion_snapshot(listing: DataFrame, period: str) -> DataFrame:
                     *presence_flags()))
 
 
-def _latest_attributes(df: DataFrame, key: str, attrs: list[str], order_col: str | None,
+def latest_attributes(df: DataFrame, key: str, attrs: list[str], order_col: str | None,
                        measures: dict) -> DataFrame:
     """Aggregate ``measures`` per key and carry one whole row of ``attrs``.
 
@@ -76,7 +76,7 @@ def review_reply_snapshot(reviews: DataFrame, period: str) -> DataFrame:
         "total_reviews": (F.count(F.lit(1)), F.sum),
         "answered_reviews": (F.count("review_reply"), F.sum),
     }
-    out = _latest_attributes(reviews, "erp_shop_id",
+    out = latest_attributes(reviews, "erp_shop_id",
                              ["shop_label", "franchise_label", "shop_status"],
                              order_col, measures)
     return out.select(

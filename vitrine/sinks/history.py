@@ -37,22 +37,30 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
 
 
 def create_table(df: DataFrame, table_name: str, path: str | None = None,
-                 partition_col: str | None = None) -> int:
+                 partition_col: str | None = None,
+                 bucket_by: tuple[list[str], int] | None = None) -> int:
     """Create catalog table ``table_name`` from ``df``'s schema and fill it.
 
     Fails, leaving the existing table unchanged, when the name is taken.
     With ``path`` the table's files live there (an external table).
+    ``bucket_by=(["period", "shop_id"], 256)`` hash-buckets and sorts the
+    files by those columns: histories bucketed alike on their (date, shop)
+    columns join without a shuffle.
     """
     return _write_counted(
-        df, lambda d: _writer_for(d, path, partition_col).saveAsTable(table_name))
+        df, lambda d: _writer_for(d, path, partition_col, bucket_by).saveAsTable(table_name))
 
 
-def _writer_for(df: DataFrame, path: str | None, partition_col: str | None):
+def _writer_for(df: DataFrame, path: str | None, partition_col: str | None,
+                bucket_by: tuple[list[str], int] | None = None):
     writer = df.write.mode("errorifexists").format("parquet")
     if path:
         writer = writer.option("path", path)
     if partition_col:
         writer = writer.partitionBy(partition_col)
+    if bucket_by:
+        columns, buckets = bucket_by
+        writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
     return writer
 
 

@@ -21,13 +21,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Lazy access to the source tables of one folder, by attribute name."""
+    """Lazy access to the source tables, by attribute name.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Tables are Parquet files or folders ``<base_dir>/<name>.parquet``, or,
+    with ``database``, catalog tables ``<database>.<name>`` (for example
+    bucketed history tables, whose joins then need no shuffle).  Either way
+    columns are projected to the declared schema.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str | None = None,
+                 database: str | None = None):
+        if (base_dir is None) == (database is None):
+            raise ValueError("give exactly one of base_dir and database")
         self.spark = spark
         self.base_dir = base_dir
+        self.database = database
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.INPUT_SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name not in schemas.INPUT_SCHEMAS:
+            raise AttributeError(name)
+        if self.database is not None:
+            ddl = schemas.INPUT_SCHEMAS[name]
+            return self.spark.table(f"{self.database}.{name}").select(*schemas.column_names(ddl))
+        return read_table(self.spark, self.base_dir, name)
