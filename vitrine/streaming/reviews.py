@@ -34,7 +34,9 @@ def land_review_batch(batch: DataFrame, table_path: str) -> None:
                   .join(days, "created_day", "left_semi")
                   .select(*rows.columns))
         rows = rows.subtract(stored)
-    rows.write.mode("append").partitionBy("created_day").parquet(table_path)
+    # One file per creation day and micro-batch, not one per task and day.
+    (rows.repartition("created_day").write.mode("append").partitionBy("created_day")
+     .parquet(table_path))
 
 
 def start_review_ingest(spark: SparkSession, feed_path: str, table_path: str,
