@@ -74,3 +74,16 @@ def test_bucketed_histories_join_without_shuffle(spark, sf001):
         assert joined.count() >= a.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_cross_joins_in_any_plan(spark, sf001):
+    import importlib
+
+    for module in ("snapshots", "report", "reviews", "traffic", "history", "quality",
+                   "building_blocks"):
+        mod = importlib.import_module(f"vitrine.plans.{module}")
+        for name in dir(mod):
+            if not name.startswith("run_") or name == "run_shop_page_components":
+                continue
+            plan = plan_of(getattr(mod, name)(spark, sf001))
+            assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
