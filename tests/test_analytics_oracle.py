@@ -16,6 +16,7 @@ CASES = [
     (reviews.run_review_volume_hot_shops, reviews_sql.REVIEW_VOLUME_HOT_SHOPS_SQL),
     (reviews.run_review_validation_quarantine, reviews_sql.REVIEW_VALIDATION_QUARANTINE_SQL),
     (reviews.run_review_reply_backfill, reviews_sql.REVIEW_REPLY_BACKFILL_SQL),
+    (reviews.run_reply_rate_trend, reviews_sql.REPLY_RATE_TREND_SQL),
     (traffic.run_traffic_monthly_all_pages, traffic_sql.TRAFFIC_MONTHLY_ALL_PAGES_SQL),
     (traffic.run_traffic_month_over_month, traffic_sql.TRAFFIC_MONTH_OVER_MONTH_SQL),
     (traffic.run_top_shops_by_actions, traffic_sql.TOP_SHOPS_BY_ACTIONS_SQL),

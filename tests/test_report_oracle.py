@@ -17,6 +17,7 @@ CASES = [
     (report.run_period_kpis, report_sql.PERIOD_KPIS_SQL),
     (report.run_franchise_period_kpis, report_sql.FRANCHISE_PERIOD_KPIS_SQL),
     (report.run_shop_contract_status, report_sql.SHOP_CONTRACT_STATUS_SQL),
+    (report.run_franchise_zone_counts, report_sql.FRANCHISE_ZONE_COUNTS_SQL),
 ]
 
 

@@ -278,6 +278,32 @@ def franchise_period_kpis(t: SourceTables, medium: str = DEFAULT_MEDIUM,
             .select("franchise_label", "period", *KPI_COLUMNS))
 
 
+def franchise_zone_counts(t: SourceTables, medium: str = DEFAULT_MEDIUM,
+                          since=DEFAULT_SINCE, **zone_params) -> DataFrame:
+    """Per franchise label and period: active detail rows in each reputation zone.
+
+    The zone panel of every franchise's report in one plan: rows are counted
+    per plain label (hash aggregation), then merged per collated key and
+    attached to each label of the completion history.
+    """
+    zone = F.col("color_category")
+    rows = (with_zone(detail_keyed(t, None, medium, since), **zone_params)
+            .where(F.col("shop_status") == F.lit(ACTIVE)))
+    counts = [F.count_if(zone == F.lit(z)).alias(f"{z}_count") for z in ZONES]
+    per_label = (rows.groupBy("franchise_label", "period").agg(*counts)
+                 .withColumn("_fkey", label_key("franchise_label")).drop("franchise_label"))
+    per_key = _merge_partials(per_label, ["_fkey", "period"])
+    labels = (t.completion_history.where(F.col("franchise_label").isNotNull())
+              .select("franchise_label").distinct()
+              .withColumn("_fkey", label_key("franchise_label")))
+    return (labels.join(per_key, "_fkey", "inner")
+            .select("franchise_label", "period", *[f"{z}_count" for z in ZONES]))
+
+
+def run_franchise_zone_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return franchise_zone_counts(SourceTables(spark, base_dir))
+
+
 def run_daily_ratings(spark: SparkSession, base_dir: str, franchise: str = DEFAULT_FRANCHISE,
                       medium: str = DEFAULT_MEDIUM) -> DataFrame:
     t = SourceTables(spark, base_dir)

@@ -173,3 +173,21 @@ kp AS ({_kpis(FRANCHISE_DETAIL_SQL, 'k, period')})
 SELECT labels.franchise_label, kp.* EXCLUDE (k)
 FROM labels JOIN kp ON labels.k = kp.k
 """
+
+
+FRANCHISE_ZONE_COUNTS_SQL = f"""
+WITH labels AS (
+  SELECT DISTINCT franchise_label, {_key('franchise_label')} AS k
+  FROM completion_history WHERE franchise_label IS NOT NULL),
+z AS (SELECT k, period, {_ZONE} AS zone FROM ({FRANCHISE_DETAIL_SQL}) d
+      WHERE shop_status = 'actif'),
+c AS (SELECT k, period,
+        count(*) FILTER (WHERE zone = 'red') AS red_count,
+        count(*) FILTER (WHERE zone = 'orange') AS orange_count,
+        count(*) FILTER (WHERE zone = 'grey') AS grey_count,
+        count(*) FILTER (WHERE zone = 'green') AS green_count
+      FROM z GROUP BY k, period)
+SELECT labels.franchise_label, c.period, c.red_count, c.orange_count, c.grey_count,
+  c.green_count
+FROM labels JOIN c ON labels.k = c.k
+"""

@@ -207,6 +207,27 @@ def review_reply_backfill(reviews: DataFrame, first_month="2025-02-01",
                     round2(percent("answered_reviews", "total_reviews")).alias("response_rate")))
 
 
+def reply_rate_trend(backfilled: DataFrame) -> DataFrame:
+    """Per shop and month of a rebuilt reply history: reply rate and change since last month.
+
+    ``previous_rate`` is the shop's rate at the immediately preceding month
+    (null when the shop had no counted review then); ``change`` is the
+    difference in percentage points.
+    """
+    previous = backfilled.select(F.struct("erp_shop_id").alias("_k"),
+                                 F.add_months("date", 1).alias("date"),
+                                 F.col("response_rate").alias("previous_rate"))
+    return (backfilled.withColumn("_k", F.struct("erp_shop_id"))
+            .join(previous, ["_k", "date"], "left")
+            .select("erp_shop_id", "date", "total_reviews", "answered_reviews",
+                    "response_rate", "previous_rate",
+                    round2(F.col("response_rate") - F.col("previous_rate")).alias("change")))
+
+
+def run_reply_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reply_rate_trend(review_reply_backfill(_reviews(spark, base_dir)))
+
+
 def run_reply_within_48h_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return reply_within_48h_rate(_reviews(spark, base_dir))
 

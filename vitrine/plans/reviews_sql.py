@@ -128,3 +128,13 @@ SELECT erp_shop_id, period AS date, count(DISTINCT review_id) AS total_reviews,
 FROM v WHERE rn = 1 AND created_at < pt
 GROUP BY erp_shop_id, period
 """
+
+
+REPLY_RATE_TREND_SQL = f"""
+WITH b AS ({REVIEW_REPLY_BACKFILL_SQL})
+SELECT a.erp_shop_id, a.date, a.total_reviews, a.answered_reviews, a.response_rate,
+  p.response_rate AS previous_rate,
+  {_r2("a.response_rate - p.response_rate")} AS change
+FROM b a LEFT JOIN b p ON a.erp_shop_id IS NOT DISTINCT FROM p.erp_shop_id
+  AND p.date = CAST(a.date - INTERVAL 1 MONTH AS DATE)
+"""
