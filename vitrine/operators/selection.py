@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.sizing import broadcast_if_small
+
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise to the reliable checkpoint folder (survives executor loss)."""
@@ -51,6 +53,7 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
         open_groups = state.where(~finished)
         if open_groups.isEmpty():
             break
+        open_groups = broadcast_if_small(open_groups)
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
         bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width),
                          F.lit(buckets - 1)).cast("int")
@@ -74,7 +77,7 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
         done = done.unionByName(part)
     done = _cut_lineage(done)
     equal = done.where(F.col("_lo") == F.col("_hi")).select("_gk", F.col("_lo").alias("value"))
-    small = done.where(F.col("_lo") != F.col("_hi"))
+    small = broadcast_if_small(done.where(F.col("_lo") != F.col("_hi")))
     picked = (values.drop("_r").join(small, "_gk", "inner")
               .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
               .groupBy("_gk", "_r")

@@ -1,0 +1,23 @@
+"""Size-checked broadcasts.
+
+A join side is broadcast only after counting it: up to ``max_rows`` rows
+(one small row per group key, so a known memory bound) it is shipped to
+every task and the big side is joined where it lies, which also keeps a
+hot key from landing in one task.  Beyond the bound the join stays a
+shuffle join, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Counting runs ``df``; pass a checkpointed or cached frame.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -10,6 +10,7 @@ from vitrine.functions.dates import utc_date
 from vitrine.functions.numbers import percent, round2
 from vitrine.jobs.runs import CURRENT_REVIEWS, REVIEW_BUCKETS, merge_reviews
 from vitrine.operators.merge import hash_bucket, path_exists
+from vitrine.operators.sizing import broadcast_if_small
 from vitrine.session import scratch_root
 from vitrine.streaming.common import read_feed
 
@@ -80,7 +81,7 @@ def update_reply_counts(batch: DataFrame, current_path: str, counts_path: str) -
                         .join(batch.select("review_id").distinct(), "review_id", "left_semi")
                         .select(shop_key))
             touched = touched.unionByName(previous)
-        touched = touched.distinct().checkpoint(eager=True)
+        touched = broadcast_if_small(touched.distinct().checkpoint(eager=True))
         merge_reviews(spark, batch, current_path)
         current = (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
                    .withColumn("_k", F.struct("erp_shop_id"))
