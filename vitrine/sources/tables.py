@@ -36,11 +36,19 @@ class SourceTables:
         self.spark = spark
         self.base_dir = base_dir
         self.database = database
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.INPUT_SCHEMAS:
             raise AttributeError(name)
-        if self.database is not None:
-            ddl = schemas.INPUT_SCHEMAS[name]
-            return self.spark.table(f"{self.database}.{name}").select(*schemas.column_names(ddl))
-        return read_table(self.spark, self.base_dir, name)
+        # One relation per table: a table used twice in a plan is scanned by
+        # the same relation, so its exchanges can be reused.
+        if name not in self._frames:
+            if self.database is not None:
+                ddl = schemas.INPUT_SCHEMAS[name]
+                frame = (self.spark.table(f"{self.database}.{name}")
+                         .select(*schemas.column_names(ddl)))
+            else:
+                frame = read_table(self.spark, self.base_dir, name)
+            self._frames[name] = frame
+        return self._frames[name]
