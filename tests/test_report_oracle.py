@@ -10,6 +10,7 @@ CASES = [
     (snapshots.run_review_reply_snapshot, snapshots_sql.REVIEW_REPLY_SNAPSHOT_SQL),
     (snapshots.run_liaisons_snapshot, snapshots_sql.LIAISONS_SNAPSHOT_SQL),
     (snapshots.run_stamp_date, snapshots_sql.STAMP_DATE_SQL),
+    (snapshots.run_custom_snapshot, snapshots_sql.CUSTOM_SNAPSHOT_SQL),
     (report.run_daily_ratings, report_sql.DAILY_RATINGS_SQL),
     (report.run_monthly_performance, report_sql.MONTHLY_PERFORMANCE_SQL),
     (report.run_shop_period_detail, report_sql.SHOP_PERIOD_DETAIL_SQL),

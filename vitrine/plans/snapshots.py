@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import parse_period, period_literal
 from vitrine.functions.flags import (LINK_INDICATORS, TOTAL_PAGE_INDICATORS,
                                      presence_flags, presence_indicators)
-from vitrine.functions.numbers import horizontal_sum, percent, round2, truncate_to_long
+from vitrine.functions.numbers import (horizontal_sum, percent, round2, stable_mean,
+                                       truncate_to_long)
 from vitrine.sources.tables import read_table
 
 DEFAULT_PERIOD = "1-3-2026"
@@ -114,7 +115,7 @@ def franchise_completion_summary(listing: DataFrame, period: str) -> DataFrame:
     snap = completion_snapshot(listing, period)
     return (snap.groupBy("period", "franchise_label")
             .agg(F.count(F.lit(1)).alias("shops"),
-                 round2(F.avg("completion_rate")).alias("avg_completion_rate"),
+                 round2(stable_mean("completion_rate")).alias("avg_completion_rate"),
                  F.count_if(F.col("has_phone")).alias("with_phone"),
                  F.count_if(F.col("has_email")).alias("with_email"),
                  F.count_if(F.col("has_website_url")).alias("with_website")))

@@ -57,3 +57,14 @@ WHERE franchise_id IS NOT NULL
 STAMP_DATE_SQL = """
 SELECT erp_shop_id, franchise_id, DATE '2026-03-01' AS date FROM liaison_extract
 """
+
+CUSTOM_SNAPSHOT_SQL = f"""
+SELECT period, franchise_label, count(*) AS shops,
+  round(CAST(sum(CAST(completion_rate AS DECIMAL(30,6))) AS DOUBLE) / count(completion_rate)
+        * 100) / 100 AS avg_completion_rate,
+  count(*) FILTER (WHERE has_phone) AS with_phone,
+  count(*) FILTER (WHERE has_email) AS with_email,
+  count(*) FILTER (WHERE has_website_url) AS with_website
+FROM ({COMPLETION_SNAPSHOT_SQL}) s
+GROUP BY period, franchise_label
+"""
