@@ -10,14 +10,11 @@ from vitrine.functions.dates import utc_date
 from vitrine.functions.numbers import percent, round2
 from vitrine.jobs.runs import CURRENT_REVIEWS, REVIEW_BUCKETS, merge_reviews
 from vitrine.operators.merge import hash_bucket, path_exists
-from vitrine.operators.sizing import broadcast_if_small
+from vitrine.operators.versions import latest_versions
 from vitrine.session import scratch_root
 from vitrine.streaming.common import read_feed
 
 LANDED_REVIEWS = schemas.REVIEW_EXTRACT + ", created_day DATE"
-REPLY_COUNTS = ("erp_shop_id BIGINT, total_reviews BIGINT, answered_reviews BIGINT, "
-                "response_rate DOUBLE, _bucket INT")
-SHOP_BUCKETS = 16
 
 
 def land_review_batch(batch: DataFrame, table_path: str) -> None:
@@ -56,65 +53,75 @@ def read_landed_reviews(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*schemas.column_names(LANDED_REVIEWS)))
 
 
-def _shop_counts(current: DataFrame) -> DataFrame:
-    return (current.groupBy("erp_shop_id")
-            .agg(F.count(F.lit(1)).alias("total_reviews"),
-                 F.count("review_reply").alias("answered_reviews"))
-            .withColumn("response_rate", round2(percent("answered_reviews", "total_reviews"))))
+REPLY_DELTAS = ("erp_shop_id BIGINT, d_total BIGINT, d_answered BIGINT, batch_id BIGINT")
 
 
-def update_reply_counts(batch: DataFrame, current_path: str, counts_path: str) -> None:
-    """Merge a batch into the current reviews, then refresh the counts of touched shops.
+def _contributions(reviews: DataFrame, sign: int) -> DataFrame:
+    return reviews.select(F.struct("erp_shop_id").alias("_k"),
+                          F.lit(sign).cast("long").alias("d_total"),
+                          F.when(F.col("review_reply").isNotNull(), sign).otherwise(0)
+                          .cast("long").alias("d_answered"))
 
-    Touched shops are those of the batch's rows and of the versions they
-    replace.  Their counts are recomputed from the current review table
-    (not adjusted by deltas), so a replayed micro-batch changes nothing.
+
+def update_reply_counts(batch: DataFrame, batch_id: int, current_path: str,
+                        deltas_path: str) -> None:
+    """Record the batch's change to per-shop counts, then merge it into the current reviews.
+
+    For the reviews in the batch, the change is the contribution of their
+    new latest version minus that of the version they replace (read from
+    the current review table before the merge).  It is written once per
+    batch id, as a partition of the delta table; a replayed batch finds its
+    partition and only repeats the (idempotent) review merge.  No shop's
+    reviews are re-read, however many reviews it has.
     """
     spark = batch.sparkSession
     scratch_root(spark)
     batch = batch.where(F.col("review_id").isNotNull()).persist()
     try:
-        shop_key = F.struct("erp_shop_id").alias("_k")
-        touched = batch.select(shop_key)
-        if path_exists(spark, current_path):
-            previous = (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
-                        .join(batch.select("review_id").distinct(), "review_id", "left_semi")
-                        .select(shop_key))
-            touched = touched.unionByName(previous)
-        touched = broadcast_if_small(touched.distinct().checkpoint(eager=True))
+        if not path_exists(spark, f"{deltas_path}/batch_id={batch_id}"):
+            ids = batch.select("review_id").distinct()
+            if path_exists(spark, current_path):
+                old = (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
+                       .join(ids, "review_id", "left_semi")
+                       .select(*schemas.column_names(schemas.REVIEW_EXTRACT)))
+            else:
+                old = batch.where(F.lit(False))
+            new = latest_versions(old.unionByName(batch))
+            deltas = (_contributions(new, 1).unionByName(_contributions(old, -1))
+                      .groupBy("_k").agg(F.sum("d_total").alias("d_total"),
+                                         F.sum("d_answered").alias("d_answered"))
+                      .select(F.col("_k.erp_shop_id").alias("erp_shop_id"), "d_total",
+                              "d_answered", F.lit(batch_id).cast("long").alias("batch_id"))
+                      .checkpoint(eager=True))
+            (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(deltas_path))
         merge_reviews(spark, batch, current_path)
-        current = (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
-                   .withColumn("_k", F.struct("erp_shop_id"))
-                   .join(touched, "_k", "left_semi"))
-        fresh = (_shop_counts(current)
-                 .withColumn("_bucket", hash_bucket("erp_shop_id", SHOP_BUCKETS)))
-        if path_exists(spark, counts_path):
-            buckets = fresh.select("_bucket").distinct()
-            kept = (spark.read.schema(REPLY_COUNTS).parquet(counts_path)
-                    .join(buckets, "_bucket", "left_semi")
-                    .withColumn("_k", F.struct("erp_shop_id"))
-                    .join(touched, "_k", "left_anti").drop("_k"))
-            fresh = kept.unionByName(fresh)
-        fresh = fresh.checkpoint(eager=True)
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(counts_path))
     finally:
         batch.unpersist()
 
 
 def start_reply_counts(spark: SparkSession, feed_path: str, current_path: str,
-                       counts_path: str, checkpoint_path: str, available_now: bool = True,
+                       deltas_path: str, checkpoint_path: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None):
     """Keep per-shop review and reply counts current as review versions stream in."""
     feed = read_feed(spark, feed_path, schemas.REVIEW_EXTRACT, max_files_per_trigger)
     writer = (feed.writeStream.option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, _: update_reply_counts(df, current_path, counts_path)))
+              .foreachBatch(lambda df, batch_id: update_reply_counts(df, batch_id, current_path,
+                                                                     deltas_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_reply_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return spark.read.schema(REPLY_COUNTS).parquet(counts_path).drop("_bucket")
+def read_reply_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """Served counts: the recorded changes summed per shop (shops with reviews only)."""
+    deltas = spark.read.schema(REPLY_DELTAS).parquet(deltas_path)
+    return (deltas.groupBy(F.struct("erp_shop_id").alias("_k"))
+            .agg(F.sum("d_total").alias("total_reviews"),
+                 F.sum("d_answered").alias("answered_reviews"))
+            .where(F.col("total_reviews") > 0)
+            .select(F.col("_k.erp_shop_id").alias("erp_shop_id"), "total_reviews",
+                    "answered_reviews",
+                    round2(percent("answered_reviews", "total_reviews")).alias("response_rate")))
 
 
 REVIEW_SUMMARY = ("review_id BIGINT, answered_in_time BOOLEAN, max_created_at TIMESTAMP, "
