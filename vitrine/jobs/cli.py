@@ -8,19 +8,26 @@
     python -m vitrine.jobs.cli report --tables /data/tables --out /data/report \\
         --franchise Nidora2025 [--medium gmb] [--since 2026-01-01]
 
+    python -m vitrine.jobs.cli run vitrine.plans.reviews:run_reply_latency_by_shop \
+        --tables /data/tables --out /data/out/reply_latency [--format csv]
+
 The period is required and validated before anything is read or written.
 ``--replace`` swaps the period's partition instead of appending to it.
+``run`` applies any ``run_*(spark, base_dir)`` query function to a folder of
+source tables and writes its result as Parquet (default) or CSV.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from vitrine.functions.dates import parse_period
 from vitrine.jobs import snapshot_jobs
 from vitrine.jobs.report_job import report_job
 from vitrine.session import build_session
+from vitrine.sinks.csv import write_csv
 
 SNAPSHOT_JOBS = {
     "completion": snapshot_jobs.completion_job,
@@ -54,12 +61,32 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--franchise", required=True)
     r.add_argument("--medium", default="gmb")
     r.add_argument("--since", default="2026-01-01")
+    q = sub.add_parser("run")
+    q.add_argument("query", help="module:function, e.g. vitrine.plans.report:run_period_kpis")
+    q.add_argument("--tables", required=True, help="folder of source tables")
+    q.add_argument("--out", required=True, help="output folder (replaced)")
+    q.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return p
 
 
+def _query_function(spec: str):
+    module_name, _, function_name = spec.partition(":")
+    if not module_name.startswith("vitrine.") or not function_name.startswith("run_"):
+        raise SystemExit("query must be vitrine.<module>:run_<name>")
+    return getattr(importlib.import_module(module_name), function_name)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(f"vitrine-{args.job}")
+    if args.job == "run":
+        result = _query_function(args.query)(spark, args.tables)
+        if args.format == "csv":
+            write_csv(result, args.out)
+        else:
+            result.write.mode("overwrite").parquet(args.out)
+        print(f"{args.query}: written to {args.out}")
+        return 0
     if args.job == "report":
         kpis = report_job(spark, args.tables, args.out, args.franchise, args.medium, args.since)
         print(f"report written to {args.out}: {kpis.count()} periods")

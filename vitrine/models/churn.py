@@ -92,5 +92,6 @@ def churn_risk(features: DataFrame, seed: int = 42) -> tuple[DataFrame, float]:
 
 
 def run_churn_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn probability of every active shop, with the held-out AUC of the model."""
     scored, auc = churn_risk(shop_features(SourceTables(spark, base_dir)))
     return scored.withColumn("heldout_auc", F.lit(float(auc)))
