@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalized
 from vitrine import schemas
-from vitrine.jobs import runs, snapshot_jobs, traffic_rollup
+from vitrine.jobs import review_store, snapshot_jobs, traffic_rollup
 from vitrine.operators.graph import bipartite_components
 from vitrine.operators.selection import lower_median
 from vitrine.plans.traffic import traffic_monthly_all_pages
@@ -75,13 +75,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 def test_review_upsert_any_split_any_order(spark, sf0001):
     feed = read_table(spark, sf0001, "review_extract")
     whole = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "all")
-    runs.merge_reviews(spark, feed, whole, buckets=4)
-    expected = rows_of(runs.read_current_reviews(spark, whole))
+    review_store.merge_reviews(spark, feed, whole, buckets=4)
+    expected = rows_of(review_store.read_current_reviews(spark, whole))
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=7)
     split = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "split")
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        runs.merge_reviews(spark, part, split, buckets=4)
-    assert rows_of(runs.read_current_reviews(spark, split)) == expected
+        review_store.merge_reviews(spark, part, split, buckets=4)
+    assert rows_of(review_store.read_current_reviews(spark, split)) == expected
 
 
 def test_traffic_rollup_any_order_and_replay(spark, sf0001):

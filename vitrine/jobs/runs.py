@@ -16,11 +16,10 @@ from vitrine import schemas
 from vitrine.functions.dates import parse_period
 from vitrine.functions.labels import label_matches
 from vitrine.jobs.report_job import report_job
+from vitrine.jobs.review_store import merge_reviews, read_current_reviews
 from vitrine.jobs.snapshot_jobs import (CONTRACT_STATUS_SNAPSHOT, completion_job,
                                         contract_status_job, liaisons_job, read_history,
                                         review_reply_job)
-from vitrine.operators.merge import hash_bucket, merge_partitions
-from vitrine.operators.versions import latest_versions
 from vitrine.plans.report import DEFAULT_FRANCHISE
 from vitrine.plans.snapshots import DEFAULT_PERIOD
 from vitrine.session import new_scratch_path
@@ -98,28 +97,6 @@ def run_snapshot_scan(spark: SparkSession, base_dir: str,
         label_matches("franchise_label", franchise))
 
 
-REVIEW_BUCKETS = 64
-CURRENT_REVIEWS = schemas.REVIEW_EXTRACT + ", _bucket INT"
-
-
-def merge_reviews(spark: SparkSession, batch: DataFrame, current_path: str,
-                  buckets: int = REVIEW_BUCKETS) -> None:
-    """Upsert a batch of the review feed into the current review table.
-
-    The table is partitioned by a hash bucket of ``review_id``; only the
-    buckets the batch touches are read and rewritten.  Keeping the version
-    with the greatest ``ingested_at`` is idempotent and order-free.
-    """
-    keyed = batch.where(F.col("review_id").isNotNull()).withColumn(
-        "_bucket", hash_bucket("review_id", buckets))
-    merge_partitions(spark, keyed, current_path, "_bucket", latest_versions, CURRENT_REVIEWS)
-
-
-def read_current_reviews(spark: SparkSession, current_path: str) -> DataFrame:
-    return (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
-            .select(*schemas.column_names(schemas.REVIEW_EXTRACT)))
-
-
 def run_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole review feed merged into a new current review table, read back."""
     path = new_scratch_path(spark, "current_reviews")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine import schemas
 from vitrine.functions.dates import utc_date
 from vitrine.functions.numbers import percent, round2
-from vitrine.jobs.runs import CURRENT_REVIEWS, REVIEW_BUCKETS, merge_reviews
+from vitrine.jobs.review_store import CURRENT_REVIEWS, REVIEW_BUCKETS, merge_reviews
 from vitrine.operators.merge import hash_bucket, path_exists
 from vitrine.operators.versions import latest_versions
 from vitrine.session import scratch_root
