@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DAY_FIRST_PATTERN = "d-M-yyyy"
 MONTH_TEXT_PATTERN = "MM-yyyy"
-_DAY_FIRST_RE = re.compile(r"^(\d{1,2})-(\d{1,2})-(\d{4})$")
+_DAY_FIRST_RE = re.compile(r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$")
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
