@@ -177,3 +177,9 @@ def test_zone_boundaries(spark):
     df = spark.createDataFrame(rows, "rating DOUBLE, total_reviews BIGINT")
     got = [r.z for r in df.select(reputation_zone().alias("z")).collect()]
     assert got == ["orange", "red", "grey", "green", "green", "green"]
+
+
+@pytest.mark.parametrize("text", ["01-03-2026\n", " 1-3-2026", "1-3-2026 ", "٣-٣-٢٠٢٦"])
+def test_period_text_must_be_exact(text):
+    with pytest.raises(ValueError):
+        parse_period(text)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DAY_FIRST_PATTERN = "d-M-yyyy"
 MONTH_TEXT_PATTERN = "MM-yyyy"
-_DAY_FIRST_RE = re.compile(r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$")
+_DAY_FIRST_RE = re.compile(r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})")
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -25,7 +25,7 @@ def parse_period(text: str) -> dt.date:
     """Parse day-month-year text into a date, or raise ``ValueError``."""
     if not isinstance(text, str):
         raise ValueError(f"period must be text in day-month-year form, got {text!r}")
-    match = _DAY_FIRST_RE.match(text)
+    match = _DAY_FIRST_RE.fullmatch(text)
     if not match:
         raise ValueError(f"period {text!r} is not in day-month-year form (e.g. 1-3-2026)")
     day, month, year = (int(g) for g in match.groups())
