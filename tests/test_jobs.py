@@ -137,3 +137,18 @@ def test_components_match_union_find(spark):
         for s in shops:
             expected[s] = (shops[0], len(shops), len(pages))
     assert got == expected
+
+
+def test_review_analytics_job_matches_each_metric(spark, sf001):
+    from vitrine.jobs.review_analytics import review_analytics_job
+    from vitrine.plans import reviews
+
+    out = tempfile.mkdtemp(prefix="review-analytics-")
+    written = review_analytics_job(spark, table_path(sf001, "review_extract"),
+                                   table_path(sf001, "daily_pages_reviews"), out)
+    exact = ["reply_within_48h_rate", "reply_latency_by_shop", "review_rating_distribution",
+             "monthly_review_volume", "review_vs_page_rating"]
+    for name in exact:
+        expected = getattr(reviews, f"run_{name}")(spark, sf001)
+        assert rows_of(spark.read.parquet(written[name])) == rows_of(expected), name
+    assert spark.read.parquet(written["approx_reply_latency_quantiles"]).count() > 0

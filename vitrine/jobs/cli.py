@@ -26,6 +26,7 @@ import sys
 from vitrine.functions.dates import parse_period
 from vitrine.jobs import snapshot_jobs
 from vitrine.jobs.report_job import report_job
+from vitrine.jobs.review_analytics import review_analytics_job
 from vitrine.session import build_session
 from vitrine.sinks.csv import write_csv
 
@@ -61,6 +62,10 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--franchise", required=True)
     r.add_argument("--medium", default="gmb")
     r.add_argument("--since", default="2026-01-01")
+    a = sub.add_parser("review-analytics")
+    a.add_argument("--reviews", required=True, help="review feed (Parquet)")
+    a.add_argument("--ratings", required=True, help="daily page ratings (Parquet)")
+    a.add_argument("--out", required=True, help="output folder")
     q = sub.add_parser("run")
     q.add_argument("query", help="module:function, e.g. vitrine.plans.report:run_period_kpis")
     q.add_argument("--tables", required=True, help="folder of source tables")
@@ -87,6 +92,10 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(args.out)
         print(f"{args.query}: written to {args.out}")
         return 0
+    if args.job == "review-analytics":
+        written = review_analytics_job(spark, args.reviews, args.ratings, args.out)
+        print("written: " + ", ".join(sorted(written)))
+        return 0
     if args.job == "report":
         kpis = report_job(spark, args.tables, args.out, args.franchise, args.medium, args.since)
         print(f"report written to {args.out}: {kpis.count()} periods")

@@ -26,17 +26,23 @@ def _reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "review_extract")
 
 
-def timed_reviews(reviews: DataFrame) -> DataFrame:
+def _latest(reviews: DataFrame, is_latest: bool) -> DataFrame:
+    """The feed's latest versions, unless the caller already passes them."""
+    return reviews if is_latest else latest_versions(reviews)
+
+
+def timed_reviews(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Latest versions with a reply time at or after creation, with ``delay_hours``."""
-    latest = latest_versions(reviews)
+    latest = _latest(reviews, is_latest)
     return (latest.where(F.col("review_reply").isNotNull() & F.col("replied_at").isNotNull()
                          & (F.col("replied_at") >= F.col("created_at")))
             .withColumn("delay_hours", hours_between("replied_at", "created_at")))
 
 
-def reply_within_48h_rate(reviews: DataFrame, hours: int = 48) -> DataFrame:
+def reply_within_48h_rate(reviews: DataFrame, hours: int = 48,
+                          is_latest: bool = False) -> DataFrame:
     """Per franchise label and creation month: reviews, answered within ``hours``, share."""
-    latest = latest_versions(reviews)
+    latest = _latest(reviews, is_latest)
     delay = F.unix_micros("replied_at") - F.unix_micros("created_at")
     fast = (F.col("review_reply").isNotNull() & F.col("replied_at").isNotNull()
             & (delay >= 0) & (delay <= F.lit(hours * HOUR_MICROS)))
@@ -45,9 +51,9 @@ def reply_within_48h_rate(reviews: DataFrame, hours: int = 48) -> DataFrame:
             .withColumn("share", round2(percent("fast", "reviews"))))
 
 
-def reply_latency_by_shop(reviews: DataFrame) -> DataFrame:
+def reply_latency_by_shop(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Per shop: timed reviews, mean, lower median and maximum reply delay in hours."""
-    timed = timed_reviews(reviews).select("erp_shop_id", "delay_hours")
+    timed = timed_reviews(reviews, is_latest).select("erp_shop_id", "delay_hours")
     stats = (timed.groupBy("erp_shop_id")
              .agg(F.count(F.lit(1)).alias("timed"), F.avg("delay_hours").alias("mean_hours"),
                   F.max("delay_hours").alias("max_hours"))
@@ -58,14 +64,15 @@ def reply_latency_by_shop(reviews: DataFrame) -> DataFrame:
             .select("erp_shop_id", "timed", "mean_hours", "median_hours", "max_hours"))
 
 
-def approx_reply_latency_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_reply_latency_quantiles(reviews: DataFrame, accuracy: int = 10000,
+                                   is_latest: bool = False) -> DataFrame:
     """Per franchise label and creation month: timed reviews and approximate p50/p90 delay.
 
     ``percentile_approx`` keeps a mergeable sketch per group (rank error
     about 1/accuracy), combined map-side, so a large franchise costs no
     more memory than a small one.
     """
-    timed = timed_reviews(reviews)
+    timed = timed_reviews(reviews, is_latest)
     q = F.percentile_approx("delay_hours", [0.5, 0.9], accuracy)
     return (timed.groupBy("franchise_label", utc_month("created_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("timed"), q.alias("_q"))
@@ -85,26 +92,27 @@ def unanswered_review_backlog(reviews: DataFrame, moment="2027-01-01T00:00:00Z",
                  F.min("created_at").alias("oldest_created_at")))
 
 
-def review_rating_distribution(reviews: DataFrame) -> DataFrame:
+def review_rating_distribution(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Per shop and star rating (null its own value): reviews and share of the shop's reviews."""
-    per = (latest_versions(reviews).groupBy("erp_shop_id", "rating")
+    per = (_latest(reviews, is_latest).groupBy("erp_shop_id", "rating")
            .agg(F.count(F.lit(1)).alias("reviews")))
     shop_total = F.sum("reviews").over(Window.partitionBy("erp_shop_id"))
     return per.withColumn("share", round2(percent("reviews", shop_total)))
 
 
-def monthly_review_volume(reviews: DataFrame) -> DataFrame:
+def monthly_review_volume(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Per shop and creation month: new reviews, answered ones and mean stars."""
-    return (latest_versions(reviews)
+    return (_latest(reviews, is_latest)
             .groupBy("erp_shop_id", utc_month("created_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("new_reviews"),
                  F.count("review_reply").alias("answered"),
                  round2(stable_mean("rating")).alias("avg_rating")))
 
 
-def review_vs_page_rating(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
+def review_vs_page_rating(reviews: DataFrame, ratings: DataFrame,
+                          is_latest: bool = False) -> DataFrame:
     """Per page and month: mean review stars against the page rating of the 1st."""
-    monthly = (latest_versions(reviews).where(F.col("page_id").isNotNull())
+    monthly = (_latest(reviews, is_latest).where(F.col("page_id").isNotNull())
                .groupBy("page_id", utc_month("created_at").alias("month"))
                .agg(F.count(F.lit(1)).alias("reviews"),
                     stable_mean("rating").alias("review_avg")))
