@@ -152,3 +152,21 @@ def test_review_analytics_job_matches_each_metric(spark, sf001):
         expected = getattr(reviews, f"run_{name}")(spark, sf001)
         assert rows_of(spark.read.parquet(written[name])) == rows_of(expected), name
     assert spark.read.parquet(written["approx_reply_latency_quantiles"]).count() > 0
+
+
+def test_traffic_analytics_job_matches_each_metric(spark, sf001):
+    from vitrine.jobs.traffic_analytics import traffic_analytics_job
+    from vitrine.plans import traffic
+
+    out = tempfile.mkdtemp(prefix="traffic-analytics-")
+    written = traffic_analytics_job(
+        spark, table_path(sf001, "google_pages_performance_report"),
+        table_path(sf001, "lookup_myspace"), table_path(sf001, "lookup_media_tools"), out)
+    for name in ["traffic_monthly_all_pages", "traffic_month_over_month", "traffic_device_mix",
+                 "top_shops_by_actions", "orphan_traffic_pages"]:
+        expected = getattr(traffic, f"run_{name}")(spark, sf001)
+        assert rows_of(spark.read.parquet(written[name])) == rows_of(expected), name
+    exact_pages = rows_of(spark.read.parquet(written["approx_active_pages"]).select(
+        "month", "row_count"))
+    assert exact_pages == rows_of(traffic.run_approx_active_pages(spark, sf001).select(
+        "month", "row_count"))

@@ -27,6 +27,7 @@ from vitrine.functions.dates import parse_period
 from vitrine.jobs import snapshot_jobs
 from vitrine.jobs.report_job import report_job
 from vitrine.jobs.review_analytics import review_analytics_job
+from vitrine.jobs.traffic_analytics import traffic_analytics_job
 from vitrine.session import build_session
 from vitrine.sinks.csv import write_csv
 
@@ -66,6 +67,11 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--reviews", required=True, help="review feed (Parquet)")
     a.add_argument("--ratings", required=True, help="daily page ratings (Parquet)")
     a.add_argument("--out", required=True, help="output folder")
+    tr = sub.add_parser("traffic-analytics")
+    tr.add_argument("--traffic", required=True, help="daily traffic (Parquet)")
+    tr.add_argument("--myspace", required=True, help="page lookup (Parquet)")
+    tr.add_argument("--media-tools", required=True, help="franchise lookup (Parquet)")
+    tr.add_argument("--out", required=True, help="output folder")
     q = sub.add_parser("run")
     q.add_argument("query", help="module:function, e.g. vitrine.plans.report:run_period_kpis")
     q.add_argument("--tables", required=True, help="folder of source tables")
@@ -96,6 +102,11 @@ def main(argv: list[str] | None = None) -> int:
         written = review_analytics_job(spark, args.reviews, args.ratings, args.out)
         print("written: " + ", ".join(sorted(written)))
         return 0
+    if args.job == "traffic-analytics":
+        written = traffic_analytics_job(spark, args.traffic, args.myspace, args.media_tools,
+                                        args.out)
+        print("written: " + ", ".join(sorted(written)))
+        return 0
     if args.job == "report":
         kpis = report_job(spark, args.tables, args.out, args.franchise, args.medium, args.since)
         print(f"report written to {args.out}: {kpis.count()} periods")

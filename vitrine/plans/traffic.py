@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date, month_start
+from vitrine.schemas import TRAFFIC_MEASURES
 from vitrine.functions.numbers import percent, round2
 from vitrine.operators.ranking import top_k_per_group
 from vitrine.sources.tables import SourceTables, read_table
@@ -26,16 +27,37 @@ def _traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "google_pages_performance_report")
 
 
-def traffic_monthly_all_pages(traffic: DataFrame) -> DataFrame:
-    """Per page and month: loaded rows and the five measure sums (repeats count)."""
+PAGE_MONTH_SCHEMA = ("page_id STRING, month DATE, days BIGINT, first_date DATE, "
+                     "last_date DATE, " + ", ".join(f"{m} BIGINT" for m in TRAFFIC_MEASURES))
+
+
+def page_month_totals(traffic: DataFrame) -> DataFrame:
+    """Per page and month: loaded rows, first and last day, and every measure summed.
+
+    The base of the monthly traffic metrics: computed once (a partial
+    aggregation of the daily rows), each metric then reads roughly a
+    thirtieth of the rows.  Sums skip nulls and are null when all are null,
+    so summing them again gives the same totals as summing the daily rows.
+    """
     return (traffic.groupBy("page_id", month_start("date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("days"), *[F.sum(m).alias(m) for m in ROLLUP_MEASURES]))
+            .agg(F.count(F.lit(1)).alias("days"), F.min("date").alias("first_date"),
+                 F.max("date").alias("last_date"), *[F.sum(m).alias(m) for m in TRAFFIC_MEASURES]))
+
+
+def _page_months(traffic: DataFrame, is_page_months: bool) -> DataFrame:
+    return traffic if is_page_months else page_month_totals(traffic)
+
+
+def traffic_monthly_all_pages(traffic: DataFrame, is_page_months: bool = False) -> DataFrame:
+    """Per page and month: loaded rows and the five measure sums (repeats count)."""
+    return _page_months(traffic, is_page_months).select("page_id", "month", "days",
+                                                        *ROLLUP_MEASURES)
 
 
-def traffic_month_over_month(traffic: DataFrame) -> DataFrame:
+def traffic_month_over_month(traffic: DataFrame, is_page_months: bool = False) -> DataFrame:
     """Per page-month, impressions against the immediately preceding calendar month."""
-    monthly = (traffic.groupBy("page_id", month_start("date").alias("month"))
-               .agg(F.sum("business_impressions").alias("impressions")))
+    monthly = _page_months(traffic, is_page_months).select(
+        "page_id", "month", F.col("business_impressions").alias("impressions"))
     previous = monthly.select("page_id", F.add_months("month", 1).alias("month"),
                               F.col("impressions").alias("previous"))
     change = F.when(F.col("previous").isNull() | (F.col("previous") == 0), F.lit(None)).otherwise(
@@ -44,10 +66,9 @@ def traffic_month_over_month(traffic: DataFrame) -> DataFrame:
             .select("page_id", "month", "impressions", "previous", change.alias("change_pct")))
 
 
-def _page_month_sum(traffic: DataFrame, measure: str, since=None) -> DataFrame:
-    rows = traffic if since is None else traffic.where(F.col("date") >= F.lit(as_date(since)))
-    return (rows.groupBy("page_id", month_start("date").alias("month"))
-            .agg(F.sum(measure).alias("value")))
+def _page_month_sum(traffic: DataFrame, measure: str, is_page_months: bool = False) -> DataFrame:
+    return _page_months(traffic, is_page_months).select("page_id", "month",
+                                                        F.col(measure).alias("value"))
 
 
 def _page_links(myspace: DataFrame, media_tools: DataFrame) -> DataFrame:
@@ -57,9 +78,9 @@ def _page_links(myspace: DataFrame, media_tools: DataFrame) -> DataFrame:
 
 
 def top_shops_by_actions(traffic: DataFrame, myspace: DataFrame, media_tools: DataFrame,
-                         k: int = 10) -> DataFrame:
+                         k: int = 10, is_page_months: bool = False) -> DataFrame:
     """Per franchise and month, shops with the most profile actions (ties kept)."""
-    per_page = _page_month_sum(traffic, "actions_total")
+    per_page = _page_month_sum(traffic, "actions_total", is_page_months)
     actions = (per_page.join(_page_links(myspace, media_tools), "page_id", "inner")
                .groupBy("franchise_id", "month", "erp_shop_id")
                .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("actions")))
@@ -67,13 +88,13 @@ def top_shops_by_actions(traffic: DataFrame, myspace: DataFrame, media_tools: Da
         "franchise_id", "month", "erp_shop_id", "actions", "rank")
 
 
-def traffic_device_mix(traffic: DataFrame) -> DataFrame:
+def traffic_device_mix(traffic: DataFrame, is_page_months: bool = False) -> DataFrame:
     """Network-wide monthly impressions by device and surface, with the mobile share."""
     parts = {"desktop_maps": "business_impressions_desktop_maps",
              "desktop_search": "business_impressions_desktop_search",
              "mobile_maps": "business_impressions_mobile_maps",
              "mobile_search": "business_impressions_mobile_search"}
-    out = traffic.groupBy(month_start("date").alias("month")).agg(
+    out = _page_months(traffic, is_page_months).groupBy("month").agg(
         *[F.sum(src).alias(name) for name, src in parts.items()])
     total = sum((F.col(n) for n in parts), F.lit(0))
     mobile = F.col("mobile_maps") + F.col("mobile_search")
@@ -104,11 +125,12 @@ def traffic_duplicate_days(traffic: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def orphan_traffic_pages(traffic: DataFrame, myspace: DataFrame) -> DataFrame:
+def orphan_traffic_pages(traffic: DataFrame, myspace: DataFrame,
+                         is_page_months: bool = False) -> DataFrame:
     """Pages with traffic that no page link names, with their row counts and dates."""
-    per_page = (traffic.groupBy("page_id")
-                .agg(F.count(F.lit(1)).alias("row_count"), F.min("date").alias("first_date"),
-                     F.max("date").alias("last_date"),
+    per_page = (_page_months(traffic, is_page_months).groupBy("page_id")
+                .agg(F.sum("days").alias("row_count"), F.min("first_date").alias("first_date"),
+                     F.max("last_date").alias("last_date"),
                      F.sum("business_impressions").alias("impressions")))
     linked = myspace.select(F.col("gmb_page_id").alias("page_id"))
     return per_page.join(linked, "page_id", "left_anti")
@@ -135,17 +157,23 @@ def traffic_anomaly_days(traffic: DataFrame, lookback_days: int = 90, min_rows:
             .select("page_id", "date", "impressions", "baseline"))
 
 
-def approx_active_pages(traffic: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_pages(traffic: DataFrame, rsd: float = 0.01,
+                        is_page_months: bool = False) -> DataFrame:
     """Per month: exact row count and an estimate (HyperLogLog++) of distinct pages."""
-    return (traffic.groupBy(month_start("date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
+    if is_page_months:
+        rows, month, count = traffic, F.col("month"), F.sum("days")
+    else:
+        rows, month, count = traffic, month_start("date").alias("month"), F.count(F.lit(1))
+    return (rows.groupBy(month)
+            .agg(count.cast("long").alias("row_count"),
                  F.approx_count_distinct("page_id", rsd).cast("double").alias("pages_estimate")))
 
 
 def approx_impressions_quantiles(traffic: DataFrame, myspace: DataFrame,
-                                 media_tools: DataFrame, accuracy: int = 10000) -> DataFrame:
+                                 media_tools: DataFrame, accuracy: int = 10000,
+                                 is_page_months: bool = False) -> DataFrame:
     """Per franchise and month: pages and approximate p50/p90/p99 of monthly impressions."""
-    per_page = _page_month_sum(traffic, "business_impressions")
+    per_page = _page_month_sum(traffic, "business_impressions", is_page_months)
     values = (per_page.join(_page_links(myspace, media_tools), "page_id", "inner")
               .groupBy("franchise_id", "page_id", "month")
               .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("impressions")))
