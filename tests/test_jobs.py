@@ -170,3 +170,22 @@ def test_traffic_analytics_job_matches_each_metric(spark, sf001):
         "month", "row_count"))
     assert exact_pages == rows_of(traffic.run_approx_active_pages(spark, sf001).select(
         "month", "row_count"))
+
+
+def test_report_export_is_plain_decimal_and_ordered(spark, sf001):
+    import glob
+
+    from vitrine.jobs.report_job import report_job
+
+    out = tempfile.mkdtemp(prefix="report-")
+    kpis = report_job(spark, sf001, out, "Nidora2025", french_headers=True)
+    files = glob.glob(os.path.join(out, "kpis", "part-*.csv"))
+    assert len(files) == 1
+    text = open(files[0], encoding="utf-8").read()
+    assert "E7" not in text and "E6" not in text
+    header = text.splitlines()[0]
+    assert header.startswith("period,Nombre de shops actifs,taux de complétion moyen")
+    periods = [line.split(",")[0] for line in text.splitlines()[1:]]
+    assert periods == sorted(periods)
+    from vitrine.plans import report
+    assert rows_of(kpis) == rows_of(report.run_period_kpis(spark, sf001))

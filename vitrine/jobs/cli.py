@@ -63,6 +63,8 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--franchise", required=True)
     r.add_argument("--medium", default="gmb")
     r.add_argument("--since", default="2026-01-01")
+    r.add_argument("--french-headers", action="store_true",
+                   help="label KPI columns with the original French names")
     a = sub.add_parser("review-analytics")
     a.add_argument("--reviews", required=True, help="review feed (Parquet)")
     a.add_argument("--ratings", required=True, help="daily page ratings (Parquet)")
@@ -108,7 +110,8 @@ def main(argv: list[str] | None = None) -> int:
         print("written: " + ", ".join(sorted(written)))
         return 0
     if args.job == "report":
-        kpis = report_job(spark, args.tables, args.out, args.franchise, args.medium, args.since)
+        kpis = report_job(spark, args.tables, args.out, args.franchise, args.medium, args.since,
+                          args.french_headers)
         print(f"report written to {args.out}: {kpis.count()} periods")
         return 0
     mode = "replace" if args.replace else "append"
