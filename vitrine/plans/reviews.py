@@ -169,8 +169,8 @@ def review_reply_backfill(reviews: DataFrame, first_month="2025-02-01",
     before P (or undated).  Rather than pairing every review with every
     period, each version contributes +1 from the first period it covers to
     the last one (its successor's load time) as a pair of deltas; deltas are
-    summed per shop and month and accumulated per shop over at most one row
-    per month.
+    summed per shop and month, accumulated per shop in month order, and each
+    month with a change stands for the months up to the shop's next change.
     """
     m1, mn = F.lit(as_date(first_month)), F.lit(as_date(last_month))
     w = Window.partitionBy("review_id").orderBy("ingested_at")
@@ -201,18 +201,22 @@ def review_reply_backfill(reviews: DataFrame, first_month="2025-02-01",
                                                        & (F.col("m") <= mn))
     per_month = (deltas.groupBy(F.struct("erp_shop_id").alias("_k"), "m")
                  .agg(F.sum("dt").alias("dt"), F.sum("da").alias("da")))
-    months = (per_month.groupBy("_k").agg(F.min("m").alias("lo"))
-              .select("_k", F.explode(F.sequence("lo", mn, F.expr("interval 1 month")))
-                      .alias("m")))
-    cw = Window.partitionBy("_k").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (months.join(per_month, ["_k", "m"], "left")
-              .withColumn("total_reviews", F.sum(F.coalesce("dt", F.lit(0))).over(cw).cast("long"))
-              .withColumn("answered_reviews",
-                          F.sum(F.coalesce("da", F.lit(0))).over(cw).cast("long")))
-    return (filled.where(F.col("total_reviews") > 0)
-            .select(F.col("_k.erp_shop_id").alias("erp_shop_id"), F.col("m").alias("date"),
-                    "total_reviews", "answered_reviews",
-                    round2(percent("answered_reviews", "total_reviews")).alias("response_rate")))
+    # Running totals per shop at each month with a change; each such month
+    # then stands for every month up to the shop's next change (or the last
+    # period), so months without a change need no rows of their own.
+    w = Window.partitionBy("_k").orderBy("m")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    totals = (per_month
+              .withColumn("total_reviews", F.sum("dt").over(running).cast("long"))
+              .withColumn("answered_reviews", F.sum("da").over(running).cast("long"))
+              .withColumn("_until", F.coalesce(F.add_months(F.lead("m").over(w), -1), mn))
+              .where(F.col("total_reviews") > 0))
+    filled = totals.select("_k", F.explode(F.sequence("m", "_until", F.expr("interval 1 month")))
+                           .alias("m"), "total_reviews", "answered_reviews")
+    return filled.select(F.col("_k.erp_shop_id").alias("erp_shop_id"), F.col("m").alias("date"),
+                         "total_reviews", "answered_reviews",
+                         round2(percent("answered_reviews", "total_reviews"))
+                         .alias("response_rate"))
 
 
 def reply_rate_trend(backfilled: DataFrame) -> DataFrame:
