@@ -14,12 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    from vitrine.session import scratch_root
-
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from vitrine.operators.lineage import materialized
 
 
 def bipartite_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -28,16 +23,16 @@ def bipartite_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Returns ``shop_id``, ``component`` (smallest reachable shop id),
     ``component_shops`` and ``component_pages``.
     """
-    edges = _checkpointed(edges.where(F.col("shop_id").isNotNull() & F.col("page_id").isNotNull())
+    edges = materialized(edges.where(F.col("shop_id").isNotNull() & F.col("page_id").isNotNull())
                           .distinct())
-    labels = _checkpointed(edges.select("shop_id").distinct()
+    labels = materialized(edges.select("shop_id").distinct()
                            .withColumn("label", F.col("shop_id")))
     for _ in range(max_rounds):
         page_label = (edges.join(labels, "shop_id").groupBy("page_id")
                       .agg(F.min("label").alias("plabel")))
         proposed = (edges.join(page_label, "page_id").groupBy("shop_id")
                     .agg(F.min("plabel").alias("proposed")))
-        updated = _checkpointed(
+        updated = materialized(
             labels.join(proposed, "shop_id", "left")
             .select("shop_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
                     (F.coalesce("proposed", "label") < F.col("label")).alias("_changed")))

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.lineage import materialized
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -40,12 +42,8 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
         rows = stored.unionByName(batch.select(*stored.columns))
     else:
         rows = batch
-    merged = combine(rows)
     # Materialise before overwriting the files the plan reads from.
-    from vitrine.session import scratch_root
-
-    scratch_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialized(combine(rows))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 

@@ -5,7 +5,8 @@ Ranking a large group with a window would sort the whole group in one task
 per (group, value); a window over the group's *distinct values* turns those
 counts into ranks, and the ranks are joined back.  A window partition then
 holds one row per distinct value, and reply rates with two decimals, say,
-have at most 10 001 of them.
+have at most 10 001 of them.  The input is used twice (counted, then joined
+back), so it is materialised once on reliable storage first.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.lineage import materialized
+
 
 def value_ranks(df: DataFrame, partition_cols: list[str], value_col: str,
                 name: str = "rank") -> DataFrame:
@@ -28,6 +31,7 @@ def value_ranks(df: DataFrame, partition_cols: list[str], value_col: str,
 def rank_desc(df: DataFrame, partition_cols: list[str], value_col: str,
               name: str = "rank") -> DataFrame:
     """Every row with its competition rank by descending value within its group."""
+    df = materialized(df)
     ranks = value_ranks(df, partition_cols, value_col, name).select(
         F.struct("_g", value_col).alias("_gv"), name)
     keyed = df.withColumn("_gv", F.struct(F.struct(*partition_cols).alias("_g"),
@@ -38,6 +42,7 @@ def rank_desc(df: DataFrame, partition_cols: list[str], value_col: str,
 def top_k_per_group(df: DataFrame, partition_cols: list[str], value_col: str, k: int,
                     name: str = "rank") -> DataFrame:
     """Rows whose competition rank within their group is at most ``k`` (ties kept)."""
+    df = materialized(df)
     ranks = (value_ranks(df, partition_cols, value_col, name).where(F.col(name) <= k)
              .select(F.struct("_g", value_col).alias("_gv"), name))
     keyed = df.withColumn("_gv", F.struct(F.struct(*partition_cols).alias("_g"),
@@ -52,6 +57,7 @@ def global_top_k(df: DataFrame, value_col: str, k: int, name: str = "rank") -> D
     keeps k rows) evaluated as a scalar subquery; only rows at or above it
     reach the final ranking window, so no single task sees the whole frame.
     """
+    df = materialized(df)
     threshold = (df.select(value_col).orderBy(F.col(value_col).desc()).limit(k)
                  .agg(F.min(value_col)).scalar())
     kept = df.where(F.col(value_col) >= threshold)

@@ -17,17 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.lineage import materialized
 from vitrine.operators.sizing import broadcast_if_small
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise to the reliable checkpoint folder (survives executor loss)."""
-    from vitrine.session import scratch_root
-
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
                  rank_col: str, buckets: int = 1024, exact_limit: int = 20000,
                  max_rounds: int = 16) -> DataFrame:
@@ -45,7 +38,7 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
     state = (values.groupBy("_gk")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                   F.max("_v").alias("_hi"), F.first("_r").alias("_r")))
-    state = _cut_lineage(state)
+    state = materialized(state)
     done_parts = []
     for _ in range(max_rounds):
         finished = (F.col("_n") <= exact_limit) | (F.col("_lo") == F.col("_hi"))
@@ -67,7 +60,7 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
         hist = (hist.withColumn("_cum", F.sum("_bn").over(w))
                 .withColumn("_before", F.col("_cum") - F.col("_bn"))
                 .where((F.col("_before") < F.col("_r")) & (F.col("_cum") >= F.col("_r"))))
-        state = _cut_lineage(hist.select(
+        state = materialized(hist.select(
             "_gk", F.col("_bn").alias("_n"), F.col("_blo").alias("_lo"),
             F.col("_bhi").alias("_hi"), (F.col("_r") - F.col("_before")).alias("_r")))
     else:
@@ -75,7 +68,7 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
     done = done_parts[0]
     for part in done_parts[1:]:
         done = done.unionByName(part)
-    done = _cut_lineage(done)
+    done = materialized(done)
     equal = done.where(F.col("_lo") == F.col("_hi")).select("_gk", F.col("_lo").alias("value"))
     small = broadcast_if_small(done.where(F.col("_lo") != F.col("_hi")))
     picked = (values.drop("_r").join(small, "_gk", "inner")

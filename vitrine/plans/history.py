@@ -92,9 +92,12 @@ def zone_transition_matrix(zones: DataFrame) -> DataFrame:
 def reply_rate_ranking(history: DataFrame) -> DataFrame:
     """Rank of each shop's reply rate within its franchise label and snapshot date."""
     rows = history.where(F.col("erp_shop_id").isNotNull() & F.col("response_rate").isNotNull())
-    best = rows.groupBy("erp_shop_id", "date").agg(F.max("response_rate").alias("response_rate"))
-    labels = rows.select("franchise_label", "date", "erp_shop_id").distinct()
-    ranked = rank_desc(labels.join(best, ["erp_shop_id", "date"]),
+    per_label = (rows.groupBy("franchise_label", "date", "erp_shop_id")
+                 .agg(F.max("response_rate").alias("_r")))
+    # The shop-date's best rate over all its labels: a window over the few
+    # label rows of one shop and date.
+    best = F.max("_r").over(Window.partitionBy("erp_shop_id", "date"))
+    ranked = rank_desc(per_label.withColumn("response_rate", best),
                        ["franchise_label", "date"], "response_rate")
     return ranked.select("franchise_label", "date", "erp_shop_id", "response_rate", "rank")
 
@@ -165,9 +168,9 @@ def low_rating_alerts(ratings: DataFrame, threshold: float = 4.2) -> DataFrame:
     """Pages whose monthly closing rating fell below ``threshold`` from at or above it."""
     monthly = _monthly_closing(ratings, ["page_id"]).select("page_id", "month",
                                                             F.col("closing_rating").alias("rating"))
-    previous = monthly.select("page_id", F.add_months("month", 1).alias("month"),
-                              F.col("rating").alias("previous_rating"))
-    return (monthly.join(previous, ["page_id", "month"], "inner")
+    w = Window.partitionBy("page_id").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months("month", -1)
+    return (monthly.withColumn("previous_rating", F.when(adjacent, F.lag("rating").over(w)))
             .where((F.col("rating") < threshold) & (F.col("previous_rating") >= threshold))
             .select("page_id", "month", "previous_rating", "rating"))
 

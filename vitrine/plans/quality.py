@@ -162,32 +162,24 @@ AUDIT_KEYS = {
 def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct keys, repeated keys and exact repeated rows.
 
-    Key counts and distinct-row counts come from two aggregations per
-    table; their one-row results are stacked and folded per table name by a
-    grouped aggregation (no join).
+    One scan per table: rows are counted per distinct full row, those counts
+    are summed per key, and the per-key totals give every figure.
     """
     parts = None
-    none = F.lit(None).cast("long")
     for name, df in tables.items():
-        keys = (df.groupBy(*AUDIT_KEYS[name]).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_keys"),
-                     F.count_if(F.col("_n") >= 2).alias("repeated_keys"))
-                .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys",
-                        "repeated_keys", none.alias("distinct_rows")))
-        rows = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.count(F.lit(1)).alias("distinct_rows"))
-                .select(F.lit(name).alias("table_name"), none.alias("row_count"),
-                        none.alias("distinct_keys"), none.alias("repeated_keys"),
-                        "distinct_rows"))
-        both = keys.unionByName(rows)
-        parts = both if parts is None else parts.unionByName(both)
-    folded = parts.groupBy("table_name").agg(
-        *[F.max(c).alias(c) for c in ("row_count", "distinct_keys", "repeated_keys",
-                                      "distinct_rows")])
-    row_count = F.coalesce("row_count", F.lit(0)).cast("long")
-    return folded.select("table_name", row_count.alias("row_count"), "distinct_keys",
-                         "repeated_keys", (row_count - F.col("distinct_rows")).cast("long")
-                         .alias("duplicate_rows"))
+        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = (versions.groupBy(*AUDIT_KEYS[name])
+                   .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
+        audit = per_key.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+            F.count(F.lit(1)).alias("distinct_keys"),
+            F.count_if(F.col("_rows") >= 2).alias("repeated_keys"),
+            (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_versions"), F.lit(0)))
+            .cast("long").alias("duplicate_rows"))
+        part = audit.select(F.lit(name).alias("table_name"), "row_count", "distinct_keys",
+                            "repeated_keys", "duplicate_rows")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
 
 
 def liaison_network_coverage(liaisons: DataFrame) -> DataFrame:

@@ -226,11 +226,9 @@ def reply_rate_trend(backfilled: DataFrame) -> DataFrame:
     (null when the shop had no counted review then); ``change`` is the
     difference in percentage points.
     """
-    previous = backfilled.select(F.struct("erp_shop_id").alias("_k"),
-                                 F.add_months("date", 1).alias("date"),
-                                 F.col("response_rate").alias("previous_rate"))
-    return (backfilled.withColumn("_k", F.struct("erp_shop_id"))
-            .join(previous, ["_k", "date"], "left")
+    w = Window.partitionBy(F.struct("erp_shop_id")).orderBy("date")
+    adjacent = F.lag("date").over(w) == F.add_months("date", -1)
+    return (backfilled.withColumn("previous_rate", F.when(adjacent, F.lag("response_rate").over(w)))
             .select("erp_shop_id", "date", "total_reviews", "answered_reviews",
                     "response_rate", "previous_rate",
                     round2(F.col("response_rate") - F.col("previous_rate")).alias("change")))

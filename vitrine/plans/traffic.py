@@ -55,15 +55,21 @@ def traffic_monthly_all_pages(traffic: DataFrame, is_page_months: bool = False)
 
 
 def traffic_month_over_month(traffic: DataFrame, is_page_months: bool = False) -> DataFrame:
-    """Per page-month, impressions against the immediately preceding calendar month."""
+    """Per page-month, impressions against the immediately preceding calendar month.
+
+    The previous value comes from a window over the page's months (one row
+    per month), kept only when that row is the calendar month just before.
+    """
     monthly = _page_months(traffic, is_page_months).select(
         "page_id", "month", F.col("business_impressions").alias("impressions"))
-    previous = monthly.select("page_id", F.add_months("month", 1).alias("month"),
-                              F.col("impressions").alias("previous"))
+    w = Window.partitionBy("page_id").orderBy("month")
+    adjacent = F.lag("month").over(w) == F.add_months("month", -1)
+    previous = F.when(adjacent, F.lag("impressions").over(w))
+    with_prev = monthly.withColumn("previous", previous)
     change = F.when(F.col("previous").isNull() | (F.col("previous") == 0), F.lit(None)).otherwise(
         round2((F.col("impressions") - F.col("previous")) / F.col("previous") * F.lit(100.0)))
-    return (monthly.join(previous, ["page_id", "month"], "left")
-            .select("page_id", "month", "impressions", "previous", change.alias("change_pct")))
+    return with_prev.select("page_id", "month", "impressions", "previous",
+                            change.alias("change_pct"))
 
 
 def _page_month_sum(traffic: DataFrame, measure: str, is_page_months: bool = False) -> DataFrame:
@@ -108,12 +114,11 @@ def stale_traffic_pages(traffic: DataFrame, myspace: DataFrame, day="2026-12-31"
     d = F.lit(as_date(day))
     candidates = (myspace.where((F.col("inactive") == 0) & F.col("gmb_page_id").isNotNull())
                   .select(F.col("gmb_page_id").alias("page_id")).distinct())
-    recent = traffic.where((F.col("date") <= d)
-                           & (F.col("date") >= F.date_sub(d, window_days - 1))).select("page_id")
-    last = (traffic.where(F.col("date") <= d).groupBy("page_id")
-            .agg(F.max("date").alias("last_date")))
-    return (candidates.join(recent, "page_id", "left_anti")
-            .join(last, "page_id", "left")
+    recent = F.col("date") >= F.date_sub(d, window_days - 1)
+    per_page = (traffic.where(F.col("date") <= d).groupBy("page_id")
+                .agg(F.max("date").alias("last_date"), F.count_if(recent).alias("_recent")))
+    return (candidates.join(per_page, "page_id", "left")
+            .where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
             .select(F.col("page_id").alias("gmb_page_id"), "last_date"))
 
 
