@@ -87,3 +87,19 @@ def test_no_cross_joins_in_any_plan(spark, sf001):
                 continue
             plan = plan_of(getattr(mod, name)(spark, sf001))
             assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+
+
+def test_fact_tables_are_scanned_once(spark, sf001):
+    import importlib
+    import re
+
+    facts = ("review_extract", "daily_pages_reviews", "google_pages_performance_report")
+    for module in ("snapshots", "report", "reviews", "traffic", "history", "quality",
+                   "building_blocks"):
+        mod = importlib.import_module(f"vitrine.plans.{module}")
+        for name in dir(mod):
+            if not name.startswith("run_") or name == "run_shop_page_components":
+                continue
+            scans = re.findall(r"/(\w+)\.parquet", plan_of(getattr(mod, name)(spark, sf001)))
+            for table in facts:
+                assert scans.count(table) <= 1, (name, table)
