@@ -32,9 +32,11 @@ def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
     ``value``.
     """
     # A struct key joins null-safely: a null shop id is a group of its own.
-    values = df.select(F.struct(*group_cols).alias("_gk"),
-                       F.col(value_col).cast("double").alias("_v"),
-                       F.col(rank_col).alias("_r")).where(F.col("_v").isNotNull())
+    # Every round reads the values again: materialise them once, so the plan
+    # that produced them (a shuffle of the whole feed, say) runs only once.
+    values = materialized(df.select(F.struct(*group_cols).alias("_gk"),
+                                    F.col(value_col).cast("double").alias("_v"),
+                                    F.col(rank_col).alias("_r")).where(F.col("_v").isNotNull()))
     state = (values.groupBy("_gk")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
                   F.max("_v").alias("_hi"), F.first("_r").alias("_r")))

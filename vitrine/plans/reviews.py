@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date, hours_between, utc_month, utc_timestamp
 from vitrine.functions.numbers import percent, round2, stable_mean
+from vitrine.operators.lineage import materialized
 from vitrine.operators.ranking import global_top_k
 from vitrine.operators.selection import lower_median
 from vitrine.operators.versions import latest_versions
@@ -53,7 +54,7 @@ def reply_within_48h_rate(reviews: DataFrame, hours: int = 48,
 
 def reply_latency_by_shop(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Per shop: timed reviews, mean, lower median and maximum reply delay in hours."""
-    timed = timed_reviews(reviews, is_latest).select("erp_shop_id", "delay_hours")
+    timed = materialized(timed_reviews(reviews, is_latest).select("erp_shop_id", "delay_hours"))
     stats = (timed.groupBy("erp_shop_id")
              .agg(F.count(F.lit(1)).alias("timed"), F.avg("delay_hours").alias("mean_hours"),
                   F.max("delay_hours").alias("max_hours"))
