@@ -32,14 +32,16 @@ def _appended(spark, path, ddl, col, period):
     return read_history(spark, path, ddl).where(F.col(col) == F.lit(parse_period(period)))
 
 
-def run_completion_job(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def run_completion_job(spark: SparkSession, base_dir: str,
+                       period: str = DEFAULT_PERIOD) -> DataFrame:
     """Rows appended by the completion job for ``period``."""
     path = new_scratch_path(spark, "completion_history")
     completion_job(spark, table_path(base_dir, "listing_extract"), path, period)
     return _appended(spark, path, schemas.COMPLETION_HISTORY, "period", period)
 
 
-def run_review_reply_job(spark: SparkSession, base_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+def run_review_reply_job(spark: SparkSession, base_dir: str,
+                         period: str = DEFAULT_PERIOD) -> DataFrame:
     """Rows appended by the reply-rate job for ``period``."""
     path = new_scratch_path(spark, "review_reply_history")
     review_reply_job(spark, table_path(base_dir, "review_extract"), path, period)
@@ -61,7 +63,8 @@ def run_contract_status_job(spark: SparkSession, base_dir: str,
     return _appended(spark, path, CONTRACT_STATUS_SNAPSHOT, "date", period)
 
 
-def run_report_job(spark: SparkSession, base_dir: str, franchise: str = DEFAULT_FRANCHISE) -> DataFrame:
+def run_report_job(spark: SparkSession, base_dir: str,
+                   franchise: str = DEFAULT_FRANCHISE) -> DataFrame:
     """KPI table exported by the report job, read back from its CSV."""
     return report_job(spark, base_dir, new_scratch_path(spark, "report"), franchise)
 

@@ -50,7 +50,8 @@ def liaisons_job(spark: SparkSession, liaisons_path: str, history_path: str, per
     return _write(liaisons_snapshot(liaisons, period), history_path, "date", mode)
 
 
-CONTRACT_STATUS_SNAPSHOT = "date DATE, erp_shop_id STRING, gmb_page_id STRING, contract_status STRING"
+CONTRACT_STATUS_SNAPSHOT = ("date DATE, erp_shop_id STRING, gmb_page_id STRING, "
+                            "contract_status STRING")
 
 
 def contract_status_snapshot(myspace: DataFrame, period: str) -> DataFrame:

@@ -82,7 +82,8 @@ def run_lookup_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_filter_franchise_media(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings of one franchise on one medium, both matched ignoring case and accents."""
     return _ratings_with_franchise(_t(spark, base_dir)).where(
-        label_matches("franchise_label", DEFAULT_FRANCHISE) & label_matches("media", DEFAULT_MEDIUM))
+        label_matches("franchise_label", DEFAULT_FRANCHISE)
+        & label_matches("media", DEFAULT_MEDIUM))
 
 
 def run_filter_since(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def completion_flag_coverage(history: DataFrame) -> DataFrame:
 
 
 def _rate_per_shop_period(history: DataFrame) -> DataFrame:
-    return history.groupBy("shop_id", "period").agg(F.max("completion_rate").alias("completion_rate"))
+    return (history.groupBy("shop_id", "period")
+            .agg(F.max("completion_rate").alias("completion_rate")))
 
 
 def completion_rate_change(history: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ def start_unanswered_alerts(spark: SparkSession, feed_path: str, summary_path: s
 
 
 def unanswered_alerts(spark: SparkSession, summary_path: str, hours: int = 48) -> DataFrame:
-    """One alert per review older than ``hours`` before the newest review, never answered in time."""
+    """One alert per review written ``hours`` before the newest review and not answered in time."""
     summary = spark.read.schema(REVIEW_SUMMARY).parquet(summary_path)
     newest = summary.select(F.max("max_created_at")).scalar()
     cutoff = F.timestamp_micros(F.unix_micros(newest) - F.lit(hours * 3_600_000_000))
