@@ -28,5 +28,10 @@ def test_completion_job_and_query_runner(spark, sf0001):
     assert cli.main(["run", "vitrine.plans.report:run_period_kpis", "--tables", sf0001,
                      "--out", target]) == 0
     assert spark.read.parquet(target).count() > 0
+    with pytest.raises(Exception):
+        cli.main(["run", "vitrine.plans.report:run_period_kpis", "--tables", sf0001,
+                  "--out", target])
+    assert cli.main(["run", "vitrine.plans.report:run_period_kpis", "--tables", sf0001,
+                     "--out", target, "--overwrite"]) == 0
     with pytest.raises(SystemExit):
         cli.main(["run", "os:system", "--tables", sf0001, "--out", target])

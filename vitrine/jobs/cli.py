@@ -69,15 +69,18 @@ def parser() -> argparse.ArgumentParser:
     a.add_argument("--reviews", required=True, help="review feed (Parquet)")
     a.add_argument("--ratings", required=True, help="daily page ratings (Parquet)")
     a.add_argument("--out", required=True, help="output folder")
+    a.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     tr = sub.add_parser("traffic-analytics")
     tr.add_argument("--traffic", required=True, help="daily traffic (Parquet)")
     tr.add_argument("--myspace", required=True, help="page lookup (Parquet)")
     tr.add_argument("--media-tools", required=True, help="franchise lookup (Parquet)")
     tr.add_argument("--out", required=True, help="output folder")
+    tr.add_argument("--overwrite", action="store_true", help="replace existing outputs")
     q = sub.add_parser("run")
     q.add_argument("query", help="module:function, e.g. vitrine.plans.report:run_period_kpis")
     q.add_argument("--tables", required=True, help="folder of source tables")
-    q.add_argument("--out", required=True, help="output folder (replaced)")
+    q.add_argument("--out", required=True, help="output folder")
+    q.add_argument("--overwrite", action="store_true", help="replace an existing output")
     q.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     return p
 
@@ -95,18 +98,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "run":
         result = _query_function(args.query)(spark, args.tables)
         if args.format == "csv":
-            write_csv(result, args.out)
+            write_csv(result, args.out, overwrite=args.overwrite)
         else:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         print(f"{args.query}: written to {args.out}")
         return 0
     if args.job == "review-analytics":
-        written = review_analytics_job(spark, args.reviews, args.ratings, args.out)
+        written = review_analytics_job(spark, args.reviews, args.ratings, args.out,
+                                       args.overwrite)
         print("written: " + ", ".join(sorted(written)))
         return 0
     if args.job == "traffic-analytics":
         written = traffic_analytics_job(spark, args.traffic, args.myspace, args.media_tools,
-                                        args.out)
+                                        args.out, args.overwrite)
         print("written: " + ", ".join(sorted(written)))
         return 0
     if args.job == "report":

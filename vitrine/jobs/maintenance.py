@@ -18,7 +18,7 @@ from vitrine import schemas
 from vitrine.plans.history import daily_ratings_dedup, history_dedup
 from vitrine.plans.reviews import review_reply_backfill
 from vitrine.session import scratch_root
-from vitrine.sinks.history import overwrite_table, replace_partitions
+from vitrine.sinks.history import create_files, overwrite_table, replace_partitions
 
 BACKFILL_SCHEMA = ("erp_shop_id BIGINT, date DATE, total_reviews BIGINT, "
                    "answered_reviews BIGINT, response_rate DOUBLE")
@@ -32,10 +32,17 @@ def backfill_reply_history(spark: SparkSession, reviews_path: str, history_path:
                               history_path, "date")
 
 
-def write_deduplicated_ratings(spark: SparkSession, ratings_path: str, target_path: str) -> int:
-    """Write the rating feed without exact repeated rows; return rows written."""
+def write_deduplicated_ratings(spark: SparkSession, ratings_path: str, target_path: str,
+                               overwrite: bool = False) -> int:
+    """Write the rating feed without exact repeated rows; return rows written.
+
+    An existing target is an error unless ``overwrite`` is set.
+    """
     ratings = spark.read.schema(schemas.DAILY_PAGES_REVIEWS).parquet(ratings_path)
-    return overwrite_table(daily_ratings_dedup(ratings), target_path)
+    deduplicated = daily_ratings_dedup(ratings)
+    if overwrite:
+        return overwrite_table(deduplicated, target_path)
+    return create_files(deduplicated, target_path)
 
 
 def repair_reply_history(spark: SparkSession, history_path: str) -> int:

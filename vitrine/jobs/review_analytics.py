@@ -33,15 +33,19 @@ METRICS = {
 
 
 def review_analytics_job(spark: SparkSession, reviews_path: str, ratings_path: str,
-                         out_dir: str) -> dict[str, str]:
-    """Write every latest-version review metric under ``out_dir``; return their paths."""
+                         out_dir: str, overwrite: bool = False) -> dict[str, str]:
+    """Write every latest-version review metric under ``out_dir``; return their paths.
+
+    Existing outputs are an error unless ``overwrite`` is set.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
     reviews = spark.read.schema(schemas.REVIEW_EXTRACT).parquet(reviews_path)
     latest_path = f"{out_dir}/latest_reviews"
-    latest_versions(reviews).write.mode("overwrite").parquet(latest_path)
+    latest_versions(reviews).write.mode(mode).parquet(latest_path)
     latest = spark.read.schema(schemas.REVIEW_EXTRACT).parquet(latest_path)
     written = {"latest_reviews": latest_path}
     for name, build in METRICS.items():
         path = f"{out_dir}/{name}"
-        build(latest, spark, {"ratings": ratings_path}).write.mode("overwrite").parquet(path)
+        build(latest, spark, {"ratings": ratings_path}).write.mode(mode).parquet(path)
         written[name] = path
     return written

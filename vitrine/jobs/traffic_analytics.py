@@ -15,13 +15,18 @@ from vitrine.plans import traffic as metrics
 
 
 def traffic_analytics_job(spark: SparkSession, traffic_path: str, myspace_path: str,
-                          media_tools_path: str, out_dir: str) -> dict[str, str]:
-    """Write the monthly traffic metrics under ``out_dir``; return their paths."""
+                          media_tools_path: str, out_dir: str,
+                          overwrite: bool = False) -> dict[str, str]:
+    """Write the monthly traffic metrics under ``out_dir``; return their paths.
+
+    Existing outputs are an error unless ``overwrite`` is set.
+    """
+    mode = "overwrite" if overwrite else "errorifexists"
     traffic = spark.read.schema(schemas.GOOGLE_PAGES_PERFORMANCE_REPORT).parquet(traffic_path)
     myspace = spark.read.schema(schemas.LOOKUP_MYSPACE).parquet(myspace_path)
     media_tools = spark.read.schema(schemas.LOOKUP_MEDIA_TOOLS).parquet(media_tools_path)
     base_path = f"{out_dir}/page_months"
-    metrics.page_month_totals(traffic).write.mode("overwrite").parquet(base_path)
+    metrics.page_month_totals(traffic).write.mode(mode).parquet(base_path)
     pm = spark.read.schema(metrics.PAGE_MONTH_SCHEMA).parquet(base_path)
     outputs = {
         "traffic_monthly_all_pages": metrics.traffic_monthly_all_pages(pm, is_page_months=True),
@@ -37,6 +42,6 @@ def traffic_analytics_job(spark: SparkSession, traffic_path: str, myspace_path:
     written = {"page_months": base_path}
     for name, frame in outputs.items():
         path = f"{out_dir}/{name}"
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode(mode).parquet(path)
         written[name] = path
     return written

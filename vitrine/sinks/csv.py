@@ -26,18 +26,19 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              order_by: list[str] | None = None) -> None:
+              order_by: list[str] | None = None, overwrite: bool = True) -> None:
     """Export ``df`` to the folder ``path``, replacing an earlier export.
 
     ``single_file`` writes one part file (for small report tables only; the
     detail export stays parallel).  ``order_by`` sorts the rows first.
+    With ``overwrite=False`` an existing folder is an error instead.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite" if overwrite else "errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 # Spark's reader turns a quoted empty field into the null value; reading it

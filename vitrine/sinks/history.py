@@ -72,6 +72,11 @@ def split_quarantine(checked: DataFrame, quarantine_path: str,
     return checked.where(F.col(reason_col).isNull()).drop(reason_col)
 
 
+def create_files(df: DataFrame, path: str) -> int:
+    """Write ``df`` to a new table folder (an existing folder is an error)."""
+    return _write_counted(df, lambda d: d.write.mode("errorifexists").parquet(path))
+
+
 def overwrite_table(df: DataFrame, path: str) -> int:
     """Replace the whole table at ``path`` (checkpoint first when ``df`` reads it)."""
     return _write_counted(df, lambda d: d.write.mode("overwrite").parquet(path))
