@@ -30,6 +30,7 @@ CASES = [
     (history.run_completion_field_changes, history_sql.COMPLETION_FIELD_CHANGES_SQL),
     (history.run_zone_transition_matrix, history_sql.ZONE_TRANSITION_MATRIX_SQL),
     (history.run_reply_rate_ranking, history_sql.REPLY_RATE_RANKING_SQL),
+    (history.run_red_zone_streaks, history_sql.RED_ZONE_STREAKS_SQL),
     (history.run_history_duplicate_periods, history_sql.HISTORY_DUPLICATE_PERIODS_SQL),
     (history.run_history_dedup, history_sql.HISTORY_DEDUP_SQL),
     (history.run_rating_asof_period, history_sql.RATING_ASOF_PERIOD_SQL),

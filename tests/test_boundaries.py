@@ -111,3 +111,16 @@ def test_anomaly_needs_strictly_more_than_three_times_baseline(spark):
                                schemas.GOOGLE_PAGES_PERFORMANCE_REPORT)
     got = [(r.date, r.impressions, r.baseline) for r in traffic.traffic_anomaly_days(df).collect()]
     assert got == [(day + dt.timedelta(days=1), 31, 10)]
+
+
+def test_red_zone_streaks_by_hand(spark):
+    months = [dt.date(2026, m, 1) for m in range(1, 8)]
+    zones = ["red", "red", "green", "red", "red", "red", "orange"]
+    rows = [(m, 1, None, None, z) for m, z in zip(months, zones)]
+    rows += [(months[0], 2, None, None, "green"), (months[1], 2, None, None, "red"),
+             (months[1], 2, None, None, "grey")]
+    df = spark.createDataFrame(rows, "period DATE, shop_id BIGINT, rating DOUBLE, "
+                                     "total_reviews BIGINT, color_category STRING")
+    got = {r.shop_id: (r.longest_streak, r.current_streak, r.last_period)
+           for r in history.red_zone_streaks(df).collect()}
+    assert got == {1: (3, 0, months[6]), 2: (1, 1, months[1])}

@@ -90,6 +90,36 @@ def zone_transition_matrix(zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shops"))
 
 
+def red_zone_streaks(zones: DataFrame, zone: str = "red") -> DataFrame:
+    """Per shop: longest and current run of consecutive stored periods in ``zone``.
+
+    A shop's zone in a period is its worst zone among that period's rows.
+    Runs are found as islands: within a shop, periods in the zone that are
+    consecutive share the difference between their position among all the
+    shop's periods and their position among its in-zone periods.
+    """
+    per = (zones.groupBy("shop_id", "period")
+           .agg(F.min(zone_rank("color_category")).alias("_z"))
+           .withColumn("_in", zone_from_rank("_z") == F.lit(zone)))
+    by_shop = Window.partitionBy("shop_id").orderBy("period")
+    by_state = Window.partitionBy("shop_id", "_in").orderBy("period")
+    islands = (per.withColumn("_island", F.row_number().over(by_shop)
+                              - F.row_number().over(by_state))
+               .withColumn("_last", F.max("period").over(Window.partitionBy("shop_id"))))
+    runs = (islands.where("_in").groupBy("shop_id", "_island")
+            .agg(F.count(F.lit(1)).alias("_len"), F.max("period").alias("_end"),
+                 F.first("_last").alias("_last")))
+    shops = per.groupBy("shop_id").agg(F.max("period").alias("last_period"))
+    streaks = (runs.groupBy("shop_id")
+               .agg(F.max("_len").alias("longest_streak"),
+                    F.max(F.when(F.col("_end") == F.col("_last"), F.col("_len")))
+                    .alias("current_streak")))
+    return (shops.join(streaks, "shop_id", "left")
+            .select("shop_id", "last_period",
+                    F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
+                    F.coalesce("current_streak", F.lit(0)).cast("long").alias("current_streak")))
+
+
 def reply_rate_ranking(history: DataFrame) -> DataFrame:
     """Rank of each shop's reply rate within its franchise label and snapshot date."""
     rows = history.where(F.col("erp_shop_id").isNotNull() & F.col("response_rate").isNotNull())
@@ -204,6 +234,13 @@ def run_zone_transition_matrix(spark: SparkSession, base_dir: str,
         reputation_zones(shop_period_detail(SourceTables(spark, base_dir), franchise)))
 
 
+def run_red_zone_streaks(spark: SparkSession, base_dir: str,
+                         franchise: str = DEFAULT_FRANCHISE) -> DataFrame:
+    """Per shop of one franchise: longest and current run of periods in the red zone."""
+    return red_zone_streaks(
+        reputation_zones(shop_period_detail(SourceTables(spark, base_dir), franchise)))
+
+
 def run_reply_rate_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return reply_rate_ranking(read_table(spark, base_dir, "review_reply_history"))
 

@@ -135,3 +135,25 @@ WHERE a.closing_rating < 4.2 AND b.closing_rating >= 4.2
 """
 
 DAILY_RATINGS_DEDUP_SQL = "SELECT DISTINCT * FROM daily_pages_reviews"
+
+RED_ZONE_STREAKS_SQL = f"""
+WITH z AS ({REPUTATION_ZONE_SQL}),
+s AS (
+  SELECT shop_id, period,
+    min(CASE color_category WHEN 'red' THEN 0 WHEN 'orange' THEN 1 WHEN 'grey' THEN 2
+        ELSE 3 END) = 0 AS is_red
+  FROM z GROUP BY 1, 2),
+i AS (
+  SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY period)
+          - row_number() OVER (PARTITION BY shop_id, is_red ORDER BY period) AS island,
+        max(period) OVER (PARTITION BY shop_id) AS last_period
+  FROM s),
+r AS (
+  SELECT shop_id, island, count(*) AS len, max(period) AS run_end, max(last_period) AS last_period
+  FROM i WHERE is_red GROUP BY 1, 2)
+SELECT s.shop_id, max(s.period) AS last_period,
+  coalesce((SELECT max(len) FROM r WHERE r.shop_id = s.shop_id), 0) AS longest_streak,
+  coalesce((SELECT max(len) FROM r WHERE r.shop_id = s.shop_id AND r.run_end = r.last_period), 0)
+    AS current_streak
+FROM s GROUP BY s.shop_id
+"""
