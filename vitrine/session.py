@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target ~256 MB per shuffle partition after coalescing, and per scan
+    # split, so tasks fit executor memory at any input size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Timestamps are UTC in every source; the library never depends on this
     # setting for correctness, but it keeps displayed values readable.
     "spark.sql.session.timeZone": "UTC",
