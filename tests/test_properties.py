@@ -54,3 +54,12 @@ def test_repartitioning_changes_no_kpi(spark, sf001, parts):
     detail = report.shop_period_detail(Repartitioned(spark, sf001, parts), "Nidora2025")
     got = normalized([tuple(r) for r in report.period_kpis(detail).collect()])
     assert got == expected
+
+
+def test_ordered_outputs(spark, sf001):
+    dates = [r.date for r in report.run_daily_ratings(spark, sf001).collect()]
+    assert dates and dates == sorted(dates, reverse=True)
+    keys = [(r.shop_label, r.date) for r in report.run_monthly_performance(spark, sf001).collect()]
+    assert keys == sorted(keys, key=lambda k: (k[0] is not None, k[0] or "", k[1]))
+    periods = [r.period for r in report.run_period_kpis(spark, sf001).collect()]
+    assert periods == sorted(periods)
