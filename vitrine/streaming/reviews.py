@@ -32,8 +32,9 @@ def land_review_batch(batch: DataFrame, table_path: str) -> None:
                   .join(days, "created_day", "left_semi")
                   .select(*rows.columns))
         rows = rows.subtract(stored)
-    # One file per creation day and micro-batch, not one per task and day.
-    (rows.repartition("created_day").write.mode("append").partitionBy("created_day")
+    # Group rows by creation day before writing (few files per day and batch);
+    # the rebalance hint lets adaptive execution split an oversized day.
+    (rows.hint("rebalance", "created_day").write.mode("append").partitionBy("created_day")
      .parquet(table_path))
 
 
