@@ -37,7 +37,8 @@ def timed_reviews(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     latest = _latest(reviews, is_latest)
     return (latest.where(F.col("review_reply").isNotNull() & F.col("replied_at").isNotNull()
                          & (F.col("replied_at") >= F.col("created_at")))
-            .withColumn("delay_hours", hours_between("replied_at", "created_at")))
+            .withColumn("delay_hours", hours_between("replied_at", "created_at"))
+            .withColumn("delay_us", F.unix_micros("replied_at") - F.unix_micros("created_at")))
 
 
 def reply_within_48h_rate(reviews: DataFrame, hours: int = 48,
@@ -54,9 +55,14 @@ def reply_within_48h_rate(reviews: DataFrame, hours: int = 48,
 
 def reply_latency_by_shop(reviews: DataFrame, is_latest: bool = False) -> DataFrame:
     """Per shop: timed reviews, mean, lower median and maximum reply delay in hours."""
-    timed = materialized(timed_reviews(reviews, is_latest).select("erp_shop_id", "delay_hours"))
+    timed = materialized(timed_reviews(reviews, is_latest)
+                         .select("erp_shop_id", "delay_hours", "delay_us"))
+    # The mean comes from the exact integer sum of microseconds, so it does
+    # not depend on the order in which partitions are added up.
+    mean = (F.sum("delay_us").cast("double") / F.count(F.lit(1)).cast("double")
+            / F.lit(float(HOUR_MICROS)))
     stats = (timed.groupBy("erp_shop_id")
-             .agg(F.count(F.lit(1)).alias("timed"), F.avg("delay_hours").alias("mean_hours"),
+             .agg(F.count(F.lit(1)).alias("timed"), mean.alias("mean_hours"),
                   F.max("delay_hours").alias("max_hours"))
              .withColumn("_k", F.struct("erp_shop_id")))
     medians = (lower_median(timed, ["erp_shop_id"], "delay_hours")

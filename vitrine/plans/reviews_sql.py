@@ -28,14 +28,16 @@ FROM latest GROUP BY 1, 2
 REPLY_LATENCY_BY_SHOP_SQL = f"""
 WITH {_LATEST},
 t AS (
-  SELECT erp_shop_id, (epoch_us(replied_at) - epoch_us(created_at)) / 3600000000.0 AS d
+  SELECT erp_shop_id, (epoch_us(replied_at) - epoch_us(created_at)) / 3600000000.0 AS d,
+    epoch_us(replied_at) - epoch_us(created_at) AS us
   FROM latest
   WHERE review_reply IS NOT NULL AND replied_at IS NOT NULL AND replied_at >= created_at),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY erp_shop_id ORDER BY d) AS rn,
          count(*) OVER (PARTITION BY erp_shop_id) AS n
   FROM t)
-SELECT erp_shop_id, count(*) AS timed, avg(d) AS mean_hours,
+SELECT erp_shop_id, count(*) AS timed,
+  CAST(sum(us) AS DOUBLE) / CAST(count(*) AS DOUBLE) / 3600000000.0 AS mean_hours,
   max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN d END) AS median_hours,
   max(d) AS max_hours
 FROM r GROUP BY erp_shop_id
