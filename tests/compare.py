@@ -26,11 +26,11 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        # Compared exactly: means are exact decimal sums over counts and every
+        # other double is computed in the same order by both sides.
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "is_finite") and not isinstance(v, (int, float)):  # Decimal
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
