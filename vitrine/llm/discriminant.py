@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.inputs import map_texts, read_corpus, training_fold
 from vitrine.llm.stats import text_stats
+from vitrine.llm.words import text_slices
 from vitrine.operators.lineage import materialized
 
 FEATURES = ("length", "word_length", "symbols", "marks", "capitals", "repeats", "echoes",
@@ -129,10 +130,10 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts):
-        from vitrine.llm.words import text_buffer
-
-        data, offsets = text_buffer(pa.Array.from_pandas(texts, type=pa.string()))
-        return texts.__class__(_scored(model, list(features(data, offsets).values())))
+        batch = pa.RecordBatch.from_arrays([pa.Array.from_pandas(texts, type=pa.string())], ["text"])
+        found = [_scored(model, list(features(data, offsets).values()))
+                 for _, data, offsets in text_slices(batch)]
+        return texts.__class__(np.concatenate(found) if found else [], dtype=float)
 
     return docs.where(score("text") >= THRESHOLD)
 
