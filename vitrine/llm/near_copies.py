@@ -359,7 +359,9 @@ def group_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
     placed = materialized(table.join(groups, "set_id", "left").select(
         "doc_id", "n", F.coalesce("component", "set_id").alias("_group")))
-    names = placed.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_name"))
+    # Materialised, so that the join below deals its rows anew and a group of very many copies is split.
+    names = materialized(placed.where("_group is not null").groupBy("_group")
+                         .agg(F.min("doc_id").alias("_name")))
     return placed.join(names, "_group", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_name", "doc_id").alias("component_id"))
 
