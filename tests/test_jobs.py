@@ -97,11 +97,11 @@ def test_traffic_rollup_any_order_and_replay(spark, sf0001):
 
 def test_lower_median_matches_sorting_across_rounds(spark):
     rnd = random.Random(5)
-    rows = [(None if i % 7 == 0 else i % 3, rnd.choice([rnd.random() * 100, 5.0, 5.0]))
+    rows = [(None if i % 7 == 0 else i % 3, rnd.choice([rnd.randrange(2**62), 5, 8191, 8192]))
             for i in range(3000)]
-    df = spark.createDataFrame(rows, "g BIGINT, v DOUBLE")
-    got = {r.g: r.value for r in lower_median(df, ["g"], "v", buckets=4, exact_limit=20)
-           .collect()}
+    df = spark.createDataFrame(rows + [(9, None), (8, 0)], "g BIGINT, v BIGINT")
+    rows.append((8, 0))
+    got = {r.g: r.value for r in lower_median(df, ["g"], "v").collect()}
     expected = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == g)

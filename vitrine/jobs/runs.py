@@ -109,11 +109,11 @@ def run_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_review_reply_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly reply history rebuilt from the review feed, written and read back."""
-    from vitrine.jobs.maintenance import BACKFILL_SCHEMA, backfill_reply_history
+    from vitrine.jobs.maintenance import BACKFILL_COLUMNS, backfill_reply_history
 
     path = new_scratch_path(spark, "reply_backfill")
     backfill_reply_history(spark, table_path(base_dir, "review_extract"), path)
-    return read_history(spark, path, BACKFILL_SCHEMA)
+    return read_history(spark, path, schemas.REVIEW_REPLY_HISTORY).select(*BACKFILL_COLUMNS)
 
 
 def run_daily_ratings_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ REPORT_JOB_SQL = report_sql.PERIOD_KPIS_SQL
 TRAFFIC_MONTHLY_UPSERT_SQL = traffic_sql.TRAFFIC_MONTHLY_ALL_PAGES_SQL
 
 CONTRACT_STATUS_JOB_SQL = """
-SELECT DATE '2026-03-01' AS date, erp_shop_id, gmb_page_id,
-  CASE WHEN inactive IS NOT NULL AND inactive <> 0 THEN 'résilié' ELSE 'actif' END
+SELECT DATE '2026-03-01' AS date, erp_shop_id,
+  CASE WHEN bool_and(coalesce(inactive, 0) <> 0) THEN 'résilié' ELSE 'actif' END
     AS contract_status
-FROM lookup_myspace
+FROM lookup_myspace GROUP BY erp_shop_id
 """
 
 CREATE_TABLE_SINK_SQL = "SELECT * FROM completion_history"

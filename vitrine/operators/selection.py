@@ -1,15 +1,9 @@
 """Exact order statistics per group without gathering a group in one task.
 
-The lower median of a group of ``n`` values is its ``ceil(n/2)``-th smallest
-value.  Sorting each group is simple but puts a hot group (one shop may
-hold a third of all rows) in a single task.  Instead, candidate values are
-narrowed by histograms: each round counts the group's candidates in
-``buckets`` equal-width value buckets (a partial aggregation, so a hot group
-is combined map-side), finds the bucket holding the wanted rank and keeps only
-that bucket.  Bucket numbers grow with the value, so the values of a bucket
-are exactly those between its smallest and largest member, and the next
-round's range is exact.  Groups stop when their candidates fit ``exact_limit``
-or are all equal; the remaining candidates are sorted per group.
+The wanted value is found digit by digit, from the highest on.  Each round counts the
+group's remaining values by their next digit (a partial aggregation, so a group with a
+large share of all rows is combined where its rows lie) and keeps the digit that holds the
+wanted rank.  The number of rounds depends on the width of the numbers only.
 """
 
 from __future__ import annotations
@@ -18,74 +12,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.lineage import materialized
-from vitrine.operators.sizing import broadcast_if_small
 
+DIGIT_BITS = 13
+ROUNDS = 5  # 65 bits cover every non-negative BIGINT
 
-def kth_smallest(df: DataFrame, group_cols: list[str], value_col: str,
-                 rank_col: str, buckets: int = 1024, exact_limit: int = 20000,
-                 max_rounds: int = 16) -> DataFrame:
-    """Per group, the value of rank ``rank_col`` (1-based) among non-null values.
-
-    ``rank_col`` is a column of a per-group frame ``ranks`` joined in by the
-    caller: ``df`` must hold ``group_cols``, ``value_col`` and ``rank_col``
-    (the same rank on every row of a group).  Returns ``group_cols`` and
-    ``value``.
-    """
-    # A struct key joins null-safely: a null shop id is a group of its own.
-    # Every round reads the values again: materialise them once, so the plan
-    # that produced them (a shuffle of the whole feed, say) runs only once.
-    values = materialized(df.select(F.struct(*group_cols).alias("_gk"),
-                                    F.col(value_col).cast("double").alias("_v"),
-                                    F.col(rank_col).alias("_r")).where(F.col("_v").isNotNull()))
-    state = (values.groupBy("_gk")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                  F.max("_v").alias("_hi"), F.first("_r").alias("_r")))
-    state = materialized(state)
-    done_parts = []
-    for _ in range(max_rounds):
-        finished = (F.col("_n") <= exact_limit) | (F.col("_lo") == F.col("_hi"))
-        done_parts.append(state.where(finished))
-        open_groups = state.where(~finished)
-        if open_groups.isEmpty():
-            break
-        open_groups = broadcast_if_small(open_groups)
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width),
-                         F.lit(buckets - 1)).cast("int")
-        hist = (values.drop("_r").join(open_groups, "_gk", "inner")
-                .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                .withColumn("_b", bucket)
-                .groupBy("_gk", "_b", "_r")
-                .agg(F.count(F.lit(1)).alias("_bn"), F.min("_v").alias("_blo"),
-                     F.max("_v").alias("_bhi")))
-        w = Window.partitionBy("_gk").orderBy("_b")
-        hist = (hist.withColumn("_cum", F.sum("_bn").over(w))
-                .withColumn("_before", F.col("_cum") - F.col("_bn"))
-                .where((F.col("_before") < F.col("_r")) & (F.col("_cum") >= F.col("_r"))))
-        state = materialized(hist.select(
-            "_gk", F.col("_bn").alias("_n"), F.col("_blo").alias("_lo"),
-            F.col("_bhi").alias("_hi"), (F.col("_r") - F.col("_before")).alias("_r")))
-    else:
-        done_parts.append(state)
-    done = done_parts[0]
-    for part in done_parts[1:]:
-        done = done.unionByName(part)
-    done = materialized(done)
-    equal = done.where(F.col("_lo") == F.col("_hi")).select("_gk", F.col("_lo").alias("value"))
-    small = broadcast_if_small(done.where(F.col("_lo") != F.col("_hi")))
-    picked = (values.drop("_r").join(small, "_gk", "inner")
-              .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy("_gk", "_r")
-              .agg(F.sort_array(F.collect_list("_v")).alias("_vals"))
-              .select("_gk", F.element_at("_vals", F.col("_r").cast("int")).alias("value")))
-    both = equal.unionByName(picked)
-    return both.select(*[F.col(f"_gk.{c}").alias(c) for c in group_cols], "value")
 
+def lower_median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Per group, the ``ceil(n/2)``-th smallest of n values, as ``value``.
 
-def lower_median(df: DataFrame, group_cols: list[str], value_col: str, **kwargs) -> DataFrame:
-    """Per group, the ``ceil(n/2)``-th smallest non-null value, as ``value``."""
-    keyed = df.where(F.col(value_col).isNotNull()).withColumn("_mk", F.struct(*group_cols))
-    counts = (keyed.groupBy("_mk")
-              .agg(F.ceil(F.count(F.lit(1)) / F.lit(2.0)).alias("_rank")))
-    return kth_smallest(keyed.join(counts, "_mk", "inner"), group_cols, value_col,
-                        "_rank", **kwargs)
+    Values are whole numbers from 0; nulls are left out, and a group of nulls isn't
+    listed.  A null group key is a group of its own.  ``df`` is read once per round, so
+    pass a materialised frame.
+    """
+    values = df.where(F.col(value_col).isNotNull()).select(
+        F.struct(*group_cols).alias("_group"), F.col(value_col).cast("bigint").alias("_value"))
+    state = values.groupBy("_group").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(2)).alias("_rank")).withColumn("_high", F.lit(0).cast("bigint"))
+    so_far = Window.partitionBy("_group").orderBy("_digits")
+    for step in reversed(range(ROUNDS)):
+        digits = F.shiftright("_value", step * DIGIT_BITS)
+        counts = (values.withColumn("_digits", digits).join(state, "_group")
+                  .where(F.shiftright("_digits", DIGIT_BITS) == F.col("_high"))
+                  .groupBy("_group", "_rank", "_digits").agg(F.count(F.lit(1)).alias("_count"))
+                  .withColumn("_upto", F.sum("_count").over(so_far)))
+        state = materialized(
+            counts.where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_count") < F.col("_rank")))
+            .select("_group", (F.col("_rank") - F.col("_upto") + F.col("_count")).alias("_rank"),
+                    F.col("_digits").alias("_high")))
+    return state.select(*[F.col(f"_group.{c}").alias(c) for c in group_cols], F.col("_high").alias("value"))

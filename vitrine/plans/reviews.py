@@ -65,8 +65,9 @@ def reply_latency_by_shop(reviews: DataFrame, is_latest: bool = False) -> DataFr
              .agg(F.count(F.lit(1)).alias("timed"), mean.alias("mean_hours"),
                   F.max("delay_hours").alias("max_hours"))
              .withColumn("_k", F.struct("erp_shop_id")))
-    medians = (lower_median(timed, ["erp_shop_id"], "delay_hours")
-               .select(F.struct("erp_shop_id").alias("_k"), F.col("value").alias("median_hours")))
+    medians = lower_median(timed, ["erp_shop_id"], "delay_us").select(
+        F.struct("erp_shop_id").alias("_k"),
+        (F.col("value").cast("double") / F.lit(float(HOUR_MICROS))).alias("median_hours"))
     return (stats.join(medians, "_k", "inner")
             .select("erp_shop_id", "timed", "mean_hours", "median_hours", "max_hours"))
 

@@ -24,16 +24,19 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str) -> int:
         df, lambda d: d.write.mode("append").partitionBy(partition_col).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> int:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, day=None) -> int:
     """Replace the partitions present in ``df`` and leave the others untouched.
 
-    Dynamic partition overwrite stages the new files and swaps the touched
-    partitions at job commit: a run that fails leaves the previous
-    partitions in place, and re-running gives one copy, never two.
+    With ``day``, ``df`` holds rows of that date only, and the date's earlier rows go even
+    if ``df`` is empty.  New files are staged before the swap, so a run that fails while
+    computing leaves the previous partitions in place, and re-running gives one copy.
     """
-    return _write_counted(
+    rows = _write_counted(
         df, lambda d: (d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                        .partitionBy(partition_col).parquet(path)))
+    if not rows and day is not None:
+        df.drop(partition_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day}")
+    return rows
 
 
 def create_table(df: DataFrame, table_name: str, path: str | None = None,
