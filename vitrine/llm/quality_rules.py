@@ -1,8 +1,9 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
 A rule rejects a text when a share (of symbols, repeated words and so on) exceeds a
-cutoff.  Cutoffs are not set by hand: for each length class and rule, the strictest
-cutoff of a fixed grid is taken whose rate of rejecting good texts is provably small.
+cutoff.  Cutoffs are not set by hand: for each length class and rule, those of a fixed grid
+are allowed whose rate of rejecting good texts is provably small, and of these the one is
+taken that tells bad texts from good ones best.
 "Provably" means an exact binomial test on all labelled good texts, with the error
 level divided by the number of (class, rule, cutoff) hypotheses.  A class with too few
 labels to prove anything gets no cutoff, so nothing is rejected there.
@@ -55,24 +56,29 @@ def rate_is_below(rejected: int, total: int, rate: float, error: float) -> bool:
     return top + log(sum(exp(t - top) for t in terms)) <= log(error)
 
 
-def learn_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
+def learn_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                   confidence: float = CONFIDENCE) -> dict[int, dict[str, float]]:
-    """Cutoff per length class and rule, from the counts of texts labelled good.
+    """Cutoff per length class and rule, from counts of texts with ``quality`` 0 or 1.
 
-    One aggregation over all labelled rows returns a row per length class.
+    One aggregation over all labelled rows returns two rows per length class.
     """
     found = rules()
-    shares = good.select(length_class().alias("_class"), *(v.alias(k) for k, v in found.items()))
+    shares = labelled.select("quality", length_class().alias("_class"), *(v.alias(k) for k, v in found.items()))
     above = [F.count_if(F.col(name) > cut).alias(f"{name}_{k}")
              for name in found for k, cut in enumerate(GRID)]
     error = (1 - confidence) / ((len(LENGTH_CLASSES) + 1) * len(found) * len(GRID))
+    rows = {(r["_class"], r["quality"]): r for r in shares.groupBy("_class", "quality")
+            .agg(F.count(F.lit(1)).alias("_n"), *above).collect()}
     cutoffs: dict[int, dict[str, float]] = {}
-    for row in shares.groupBy("_class").agg(F.count(F.lit(1)).alias("_n"), *above).collect():
-        cutoffs[row["_class"]] = {
-            name: cut for name in found
-            if (cut := next((c for k, c in enumerate(GRID)
-                             if rate_is_below(row[f"{name}_{k}"], row["_n"],
-                                              max_false_rejection / len(found), error)), None))}
+    for number in {c for c, quality in rows if quality == 1 and (c, 0) in rows}:
+        good, bad = rows[number, 1], rows[number, 0]
+        for name in found:
+            gains = {cut: bad[f"{name}_{k}"] / bad["_n"] - good[f"{name}_{k}"] / good["_n"]
+                     for k, cut in enumerate(GRID)
+                     if rate_is_below(good[f"{name}_{k}"], good["_n"], max_false_rejection / len(found), error)}
+            best = max(gains, key=lambda cut: (gains[cut], cut), default=None)
+            if best is not None and gains[best] > 0:
+                cutoffs.setdefault(number, {})[name] = best
     return cutoffs
 
 
@@ -88,15 +94,15 @@ def passes(cutoffs: dict[int, dict[str, float]]) -> Column:
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts, fixed base rule and learnt verdict of every text.
 
-    ``docs``: doc_id, text.  ``labels``: doc_id, quality (1 good); null labels are not
-    used.  A null or empty text has zero counts and fails the base rule.  Repeated doc_ids
+    ``docs``: doc_id, text.  ``labels``: doc_id, quality (1 good, 0 bad); null labels are
+    not used.  A null or empty text has zero counts and fails the base rule.  Repeated doc_ids
     each get their own row.  Without labels only the base rule rejects.
     """
     counts = materialized(map_texts(docs, text_stats, STATS_SCHEMA))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    good = (counts.where(~failed)
-            .join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi"))
-    cutoffs = learn_cutoffs(good)
+    labelled = counts.where(~failed).join(
+        labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    cutoffs = learn_cutoffs(labelled)
     return counts.select("*", failed.alias("base_failed"), (~failed & passes(cutoffs)).alias("kept"))
 
 

@@ -23,7 +23,7 @@ from vitrine.llm.words import ALNUM_FOLDED, Words, mix, split_words, text_buffer
 FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 #: The chain is trained on at most this many texts of each class, taken by hash order.
-MAX_TEXTS_PER_CLASS = 2000
+MAX_TEXTS_PER_CLASS = 1200
 #: Tokens on either side of a term that belong to its stretch.
 REACH = 4
 
