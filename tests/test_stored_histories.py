@@ -9,6 +9,7 @@ from vitrine import schemas
 from vitrine.jobs.maintenance import backfill_reply_history, repair_reply_history
 from vitrine.jobs.snapshot_jobs import contract_status_snapshot, read_history
 from vitrine.operators.graph import connected_components
+from vitrine.plans.history import page_link_changes
 from vitrine.sinks.history import append_partitioned, replace_partitions
 
 JAN, FEB, MAR = (dt.date(2026, m, 1) for m in (1, 2, 3))
@@ -74,3 +75,13 @@ def test_a_long_chain_is_one_component(spark):
     links = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (7, 7), (8000, None)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert {(r.node, r.component) for r in found} == {(i, 0) for i in range(1001)} | {(5000, 5000), (5001, 5000)}
+
+
+def test_page_links_gained_and_lost(spark):
+    def row(date, **on):
+        return {"date": date, "erp_shop_id": 1, **{c: on.get(c, 0) for c in (
+            "has_fb", "has_gmb", "has_insta", "has_lkdin_page", "has_lkdin_profil")}}
+
+    rows = [row(JAN, has_fb=1), row(JAN, has_gmb=1), row(FEB, has_gmb=1, has_insta=1), row(MAR, has_gmb=1, has_insta=1)]
+    got = page_link_changes(spark.createDataFrame(rows, schemas.LIAISON_HISTORY)).collect()
+    assert [tuple(r) for r in got] == [(1, FEB, JAN, ["has_insta"], ["has_fb"])]

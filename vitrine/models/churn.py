@@ -85,7 +85,8 @@ def churn_risk(features: DataFrame, seed: int = 42) -> tuple[DataFrame, float]:
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
     model = saved_and_reloaded(churn_pipeline().fit(train), "churn_model")
     auc = BinaryClassificationEvaluator(labelCol="terminated").evaluate(model.transform(test))
-    active = features.where(F.col("terminated") == 0)
+    # A shop of unknown status is treated as active everywhere else, so it is scored too.
+    active = features.where(F.coalesce("terminated", F.lit(0)) == 0)
     scored = (model.transform(active)
               .select("shop_id", vector_to_array("probability")[1].alias("churn_probability")))
     return scored, auc

@@ -270,3 +270,28 @@ def run_daily_ratings_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ratings_dedup(read_table(spark, base_dir, "daily_pages_reviews"))
 
 
+PAGE_LINKS = ("has_fb", "has_gmb", "has_insta", "has_lkdin_page", "has_lkdin_profil")
+
+
+def page_link_changes(liaisons: DataFrame) -> DataFrame:
+    """Linked pages that a shop gained or lost since its previous snapshot.
+
+    A link is on at a date if any of the shop's rows of that date has it.  Dates without
+    a row of the shop are skipped, and dates without a change aren't listed.
+    """
+    by_date = liaisons.groupBy("erp_shop_id", "date").agg(
+        *(F.coalesce(F.max((F.col(c) == 1).cast("int")), F.lit(0)).alias(c) for c in PAGE_LINKS))
+    w = Window.partitionBy("erp_shop_id").orderBy("date")
+
+    def changed(to: int):
+        return F.array_compact(F.array(*(
+            F.when((F.col(c) == to) & (F.col(f"_{c}") == 1 - to), F.lit(c)) for c in PAGE_LINKS)))
+
+    return (by_date.withColumns({"previous_date": F.lag("date").over(w),
+                                 **{f"_{c}": F.lag(c).over(w) for c in PAGE_LINKS}})
+            .select("erp_shop_id", "date", "previous_date", changed(1).alias("gained"), changed(0).alias("lost"))
+            .where((F.size("gained") > 0) | (F.size("lost") > 0)))
+
+
+def run_page_link_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_link_changes(read_table(spark, base_dir, "liaison_history"))

@@ -157,3 +157,22 @@ SELECT s.shop_id, max(s.period) AS last_period,
     AS current_streak
 FROM s GROUP BY s.shop_id
 """
+
+PAGE_LINK_CHANGES_SQL = """
+WITH links AS (
+  SELECT DISTINCT erp_shop_id, date, link FROM (
+    UNPIVOT liaison_history ON has_fb, has_gmb, has_insta, has_lkdin_page, has_lkdin_profil
+    INTO NAME link VALUE is_on) WHERE is_on = 1),
+dates AS (
+  SELECT erp_shop_id, date, lag(date) OVER (PARTITION BY erp_shop_id ORDER BY date) AS previous_date
+  FROM (SELECT DISTINCT erp_shop_id, date FROM liaison_history)),
+compared AS (
+  SELECT d.*,
+    coalesce((SELECT list(link ORDER BY link) FROM links n WHERE n.erp_shop_id = d.erp_shop_id AND n.date = d.date), []) AS now,
+    coalesce((SELECT list(link ORDER BY link) FROM links n WHERE n.erp_shop_id = d.erp_shop_id AND n.date = d.previous_date), []) AS earlier
+  FROM dates d WHERE previous_date IS NOT NULL)
+SELECT erp_shop_id, date, previous_date,
+  list_filter(now, lambda x: NOT list_contains(earlier, x)) AS gained,
+  list_filter(earlier, lambda x: NOT list_contains(now, x)) AS lost
+FROM compared WHERE now <> earlier
+"""

@@ -87,6 +87,7 @@ LIAISONS_SNAPSHOT = (
 # Stored histories have the shape of the snapshots that fill them.
 COMPLETION_HISTORY = COMPLETION_SNAPSHOT
 REVIEW_REPLY_HISTORY = REVIEW_REPLY_SNAPSHOT
+LIAISON_HISTORY = LIAISONS_SNAPSHOT
 
 INPUT_SCHEMAS = {
     "listing_extract": LISTING_EXTRACT,
@@ -98,6 +99,7 @@ INPUT_SCHEMAS = {
     "google_pages_performance_report": GOOGLE_PAGES_PERFORMANCE_REPORT,
     "completion_history": COMPLETION_HISTORY,
     "review_reply_history": REVIEW_REPLY_HISTORY,
+    "liaison_history": LIAISON_HISTORY,
 }
 
 
