@@ -89,9 +89,9 @@ def test_traffic_rollup_any_order_and_replay(spark, sf0001):
     expected = rows_of(traffic_monthly_all_pages(feed))
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=3)
     base = tempfile.mkdtemp(prefix="rollup-")
-    landing, rollup = os.path.join(base, "landing"), os.path.join(base, "rollup")
+    rollup = os.path.join(base, "rollup")
     for i in [2, 0, 1, 0]:
-        traffic_rollup.merge_traffic_batch(spark, parts[i], f"b{i}", landing, rollup)
+        traffic_rollup.merge_traffic_batch(parts[i], f"b{i}", rollup)
     assert rows_of(traffic_rollup.read_rollup(spark, rollup)) == expected
 
 

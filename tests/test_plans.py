@@ -38,6 +38,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     # The active-status filter is pushed through the left joins into the history scan,
     # and only the needed history columns are read.
     assert "EqualTo(shop_status,actif)" in kpis
+    # So is the franchise label, as plain text, and the medium of the ratings.
+    assert "EqualTo(franchise_label,Nidora2025)" in kpis
+    assert "In(media, [" in kpis
+    assert "collate(" not in kpis
     assert "ReadSchema: struct<period:date,shop_id:bigint,franchise_label:string," \
            "shop_status:string,completion_rate:bigint>" in kpis
 
@@ -49,6 +53,16 @@ def test_traffic_is_aggregated_before_the_lookup_join(spark, sf001):
     assert first_agg > join > 0  # the partial aggregate sits below (after, in the text) the join
 
 
+def test_one_franchise_report_aggregates_its_own_pages_only(spark, sf001):
+    plan = plan_of(report.run_monthly_performance(spark, sf001))
+    assert 0 < plan.rfind("partial_sum(business_impressions") < plan.rfind("LeftSemi")
+
+
+def test_top_lists_are_cut_before_the_shuffle(spark, sf001):
+    plan = plan_of(traffic.run_top_shops_by_actions(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_bucketed_histories_join_without_shuffle(spark, sf001):
     import os
     import tempfile

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.functions.dates import parse_period
-from vitrine.functions.labels import label_matches
+from vitrine.functions.labels import with_label
 from vitrine.jobs.report_job import report_job
 from vitrine.jobs.review_store import merge_reviews, read_current_reviews
 from vitrine.jobs.snapshot_jobs import (CONTRACT_STATUS_SNAPSHOT, completion_job,
@@ -96,8 +96,7 @@ def run_typed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_snapshot_scan(spark: SparkSession, base_dir: str,
                       franchise: str = DEFAULT_FRANCHISE) -> DataFrame:
     """Every period of one franchise's completion history (case and accents ignored)."""
-    return read_table(spark, base_dir, "completion_history").where(
-        label_matches("franchise_label", franchise))
+    return with_label(read_table(spark, base_dir, "completion_history"), "franchise_label", franchise)
 
 
 def run_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

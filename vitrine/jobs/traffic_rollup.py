@@ -1,10 +1,8 @@
 """Incremental page-month traffic rollup.
 
-Loaded traffic batches land in a table partitioned by month and batch id;
-re-landing a batch replaces its own partitions, so a batch merged twice is
-counted once and batches may arrive in any order.  After landing, only the
-months the batch touches are recomputed from the landed rows and swapped
-into the rollup (dynamic partition overwrite, atomic per job commit).
+Each loaded batch is stored as its page-month sums, in a partition of its own; the rollup
+adds them up when it is read.  A batch merged twice replaces its partition, so it counts
+once, batches may arrive in any order, and no stored row is read again to merge one.
 """
 
 from __future__ import annotations
@@ -12,43 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine import schemas
-from vitrine.functions.dates import month_start
-from vitrine.plans.traffic import ROLLUP_SCHEMA, traffic_monthly_all_pages
+from vitrine.plans.traffic import ROLLUP_MEASURES, ROLLUP_SCHEMA, traffic_monthly_all_pages
 from vitrine.session import new_scratch_path
+from vitrine.sinks.history import replace_partitions
 from vitrine.sources.tables import read_table
 
-LANDING_SCHEMA = schemas.GOOGLE_PAGES_PERFORMANCE_REPORT + ", month DATE, batch_id STRING"
 
-
-def merge_traffic_batch(spark: SparkSession, batch: DataFrame, batch_id: str,
-                        landing_path: str, rollup_path: str) -> None:
-    """Land ``batch`` under ``batch_id`` and recompute the months it touches."""
-    rows = (batch.select(*schemas.column_names(schemas.GOOGLE_PAGES_PERFORMANCE_REPORT))
-            .withColumn("month", month_start("date"))
-            .withColumn("batch_id", F.lit(batch_id)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "batch_id").parquet(landing_path))
-    # Calendar months of one batch: a short list, safe to bring to the driver.
-    months = [r["month"] for r in rows.select("month").distinct().collect()]
-    if not months:
-        return
-    landed = (spark.read.schema(LANDING_SCHEMA).parquet(landing_path)
-              .where(F.col("month").isin(months)))
-    rollup = traffic_monthly_all_pages(landed.drop("month", "batch_id"))
-    (rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(rollup_path))
+def merge_traffic_batch(batch: DataFrame, batch_id: str, rollup_path: str) -> None:
+    """Store the page-month sums of ``batch`` under ``batch_id`` (letters, digits, ``-`` and ``_``)."""
+    sums = traffic_monthly_all_pages(batch).withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(sums, rollup_path, "batch_id", batch_id)
 
 
 def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    return (spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
-            .select(*schemas.column_names(ROLLUP_SCHEMA)))
+    """Per page and month: loaded rows and the five measure sums over all batches."""
+    stored = spark.read.schema(f"{ROLLUP_SCHEMA}, batch_id STRING").parquet(rollup_path)
+    return stored.groupBy("page_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("days", *ROLLUP_MEASURES)])
 
 
 def run_traffic_monthly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole traffic table merged as one batch into a new rollup, read back."""
-    landing = new_scratch_path(spark, "traffic_landing")
     rollup = new_scratch_path(spark, "traffic_rollup")
-    merge_traffic_batch(spark, read_table(spark, base_dir, "google_pages_performance_report"),
-                        "full-load", landing, rollup)
+    merge_traffic_batch(read_table(spark, base_dir, "google_pages_performance_report"),
+                        "full-load", rollup)
     return read_rollup(spark, rollup)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.dates import (as_date, format_month, month_start, parse_day,
                                      parse_month)
 from vitrine.functions.flags import presence_flags, presence_indicators
-from vitrine.functions.labels import label_matches
+from vitrine.functions.labels import with_label
 from vitrine.functions.numbers import (guarded_percent, horizontal_sum, percent, round2,
                                        stable_mean, sum_or_zero, truncate_to_long)
 from vitrine.functions.zones import ACTIVE, reputation_zone, status_label
@@ -66,24 +66,24 @@ RATING_LOOKUP_COLUMNS = ["erp_shop_id", "shop_label", "page_id", "date", "rating
                          "franchise_label"]
 
 
-def _ratings_with_franchise(t: SourceTables) -> DataFrame:
-    lookup = t.lookup_media_tools.select(F.col("erp_shop_id").alias("_id"), "franchise_id",
-                                         "franchise_label")
-    ratings = t.daily_pages_reviews
-    return (ratings.join(lookup, ratings["erp_shop_id"] == lookup["_id"], "left")
+def _ratings_with_franchise(ratings: DataFrame, media_tools: DataFrame, how: str) -> DataFrame:
+    lookup = media_tools.select(F.col("erp_shop_id").alias("_id"), "franchise_id", "franchise_label")
+    return (ratings.join(lookup, ratings["erp_shop_id"] == lookup["_id"], how)
             .select(*RATING_LOOKUP_COLUMNS))
 
 
 def run_lookup_left_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every daily rating with its franchise from the lookup (null when unknown)."""
-    return _ratings_with_franchise(_t(spark, base_dir))
+    t = _t(spark, base_dir)
+    return _ratings_with_franchise(t.daily_pages_reviews, t.lookup_media_tools, "left")
 
 
 def run_filter_franchise_media(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings of one franchise on one medium, both matched ignoring case and accents."""
-    return _ratings_with_franchise(_t(spark, base_dir)).where(
-        label_matches("franchise_label", DEFAULT_FRANCHISE)
-        & label_matches("media", DEFAULT_MEDIUM))
+    t = _t(spark, base_dir)
+    return _ratings_with_franchise(
+        with_label(t.daily_pages_reviews, "media", DEFAULT_MEDIUM),
+        with_label(t.lookup_media_tools, "franchise_label", DEFAULT_FRANCHISE), "inner")
 
 
 def run_filter_since(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -162,12 +162,16 @@ AUDIT_KEYS = {
 def duplicate_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct keys, repeated keys and exact repeated rows.
 
-    One scan per table: rows are counted per distinct full row, those counts
-    are summed per key, and the per-key totals give every figure.
+    One scan per table: rows are counted per key and distinct row, those counts are summed
+    per key, and the per-key totals give every figure.  Within a key, rows are told apart by
+    two 64-bit hashes of all columns and of which are null, so long texts aren't shuffled.
     """
     parts = None
     for name, df in tables.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        whole = [F.col(c) for c in df.columns] + [F.col(c).isNull() for c in df.columns]
+        versions = (df.groupBy(*AUDIT_KEYS[name], F.xxhash64(*whole).alias("_a"),
+                               F.xxhash64(F.lit(1), *whole).alias("_b"))
+                    .agg(F.count(F.lit(1)).alias("_n")))
         per_key = (versions.groupBy(*AUDIT_KEYS[name])
                    .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
         audit = per_key.agg(

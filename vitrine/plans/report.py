@@ -5,10 +5,10 @@ exact (period, shop) pair, the reply history, same-day page ratings and
 same-month Google profile traffic.  Nothing is deduplicated: a shop with two
 pages or a repeated load appears several times, as in the stored history.
 
-Franchise labels are matched ignoring case and accents.  Every internal
-frame carries the collated label as ``_fkey`` and every join includes it, so
-the same plan reports one franchise (a filter on ``_fkey``, pushed down to
-each input) or all franchises at once (``_fkey`` as a grouping key).
+Franchise labels are matched ignoring case and accents.  A report of one
+franchise filters every input by the spellings in use, so the scans skip other
+rows and only the franchise's own pages are aggregated.  A report of all
+franchises carries the collated label as ``_fkey``, in joins and as a grouping key.
 
 Plan shape: traffic is aggregated to page-month *before* it meets the
 lookups (map-side combine shrinks daily rows ~30x), the three right-hand
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date, month_start
-from vitrine.functions.labels import label_key, label_matches
+from vitrine.functions.labels import label_key, with_label
 from vitrine.functions.numbers import guarded_percent, round2
 from vitrine.functions.zones import ACTIVE, status_label, reputation_zone
 from vitrine.sources.tables import SourceTables
@@ -90,8 +90,9 @@ KPI_LABELS_FR = {
 
 def _keyed(df: DataFrame, label_col: str, franchise: str | None) -> DataFrame:
     """Add the collated franchise key; keep only ``franchise`` when given."""
-    df = df.withColumn("_fkey", label_key(label_col))
-    return df.where(label_matches(label_col, franchise)) if franchise is not None else df
+    if franchise is not None:
+        df = with_label(df, label_col, franchise)
+    return df.withColumn("_fkey", label_key(label_col))
 
 
 def _shop_id(col: str = "erp_shop_id") -> F.Column:
@@ -104,7 +105,7 @@ def ratings_keyed(ratings: DataFrame, media_tools: DataFrame, franchise: str | N
     """Daily ratings of one medium paired with the franchise lookup (exact id text)."""
     lookup = _keyed(media_tools.select("erp_shop_id", "franchise_label"),
                     "franchise_label", franchise).select("erp_shop_id", "_fkey")
-    feed = (ratings.where(label_matches("media", medium))
+    feed = (with_label(ratings, "media", medium)
             .select("date", "erp_shop_id", "rating", "page_id"))
     return (feed.join(lookup, "erp_shop_id", "inner")
             .select("date", _shop_id().alias("erp_shop_id"), "rating", "page_id", "_fkey"))
@@ -124,16 +125,19 @@ def monthly_traffic_keyed(traffic: DataFrame, myspace: DataFrame, media_tools: D
     Each traffic row pairs with every page link and every franchise lookup
     row of the shop, so the sum over a group is the page-month total times
     the number of pairs in the group; aggregating page-months first is
-    therefore exact and moves far fewer rows through the joins.
+    therefore exact and moves far fewer rows through the joins.  For one franchise, rows of
+    other pages go before they are aggregated.
     """
-    page_month = (traffic.where(F.col("date") >= F.lit(as_date(since)))
-                  .groupBy("page_id", month_start("date").alias("date"))
-                  .agg(*[F.sum(src).alias(out) for src, out in MONTHLY_MEASURES]))
     links = myspace.select("erp_shop_id", F.col("gmb_page_id").alias("page_id"),
                            status_label("inactive").alias("shop_status"))
     lookup = _keyed(media_tools.select("erp_shop_id", "shop_label", "franchise_label"),
                     "franchise_label", franchise)
     bridge = links.join(lookup, "erp_shop_id", "inner")
+    daily = traffic.where(F.col("date") >= F.lit(as_date(since)))
+    if franchise is not None:
+        daily = daily.join(bridge.select("page_id"), "page_id", "left_semi")
+    page_month = (daily.groupBy("page_id", month_start("date").alias("date"))
+                  .agg(*[F.sum(src).alias(out) for src, out in MONTHLY_MEASURES]))
     # Grouping on the plain label (a hash aggregation); the collated key is a
     # function of it and is added after.
     keys = ["erp_shop_id", "shop_label", "franchise_label", "shop_status", "page_id", "date"]
