@@ -3,6 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from vitrine.jobs import runs
 from vitrine.plans import (history, history_sql, quality, quality_sql, reviews, reviews_sql,
                            traffic, traffic_sql)
 
@@ -14,7 +15,7 @@ CASES = [
     (reviews.run_monthly_review_volume, reviews_sql.MONTHLY_REVIEW_VOLUME_SQL),
     (reviews.run_review_vs_page_rating, reviews_sql.REVIEW_VS_PAGE_RATING_SQL),
     (reviews.run_review_volume_hot_shops, reviews_sql.REVIEW_VOLUME_HOT_SHOPS_SQL),
-    (reviews.run_review_validation_quarantine, reviews_sql.REVIEW_VALIDATION_QUARANTINE_SQL),
+    (runs.run_review_validation_quarantine, reviews_sql.REVIEW_VALIDATION_QUARANTINE_SQL),
     (reviews.run_review_reply_backfill, reviews_sql.REVIEW_REPLY_BACKFILL_SQL),
     (reviews.run_reply_rate_trend, reviews_sql.REPLY_RATE_TREND_SQL),
     (traffic.run_traffic_monthly_all_pages, traffic_sql.TRAFFIC_MONTHLY_ALL_PAGES_SQL),
@@ -38,7 +39,7 @@ CASES = [
     (history.run_page_rating_trend, history_sql.PAGE_RATING_TREND_SQL),
     (history.run_daily_ratings_dedup, history_sql.DAILY_RATINGS_DEDUP_SQL),
     (quality.run_listing_missing_fields, quality_sql.LISTING_MISSING_FIELDS_SQL),
-    (quality.run_listing_validation_quarantine, quality_sql.LISTING_VALIDATION_QUARANTINE_SQL),
+    (runs.run_listing_validation_quarantine, quality_sql.LISTING_VALIDATION_QUARANTINE_SQL),
     (quality.run_status_disagreements, quality_sql.STATUS_DISAGREEMENTS_SQL),
     (quality.run_shops_without_gmb_link, quality_sql.SHOPS_WITHOUT_GMB_LINK_SQL),
     (quality.run_shop_source_coverage, quality_sql.SHOP_SOURCE_COVERAGE_SQL),

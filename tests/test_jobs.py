@@ -75,12 +75,12 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 def test_review_upsert_any_split_any_order(spark, sf0001):
     feed = read_table(spark, sf0001, "review_extract")
     whole = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "all")
-    review_store.merge_reviews(spark, feed, whole, buckets=4)
+    review_store.merge_reviews(feed, whole)
     expected = rows_of(review_store.read_current_reviews(spark, whole))
     parts = feed.randomSplit([1.0, 1.0, 1.0], seed=7)
     split = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "split")
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        review_store.merge_reviews(spark, part, split, buckets=4)
+        review_store.merge_reviews(part, split)
     assert rows_of(review_store.read_current_reviews(spark, split)) == expected
 
 

@@ -6,8 +6,10 @@ import datetime as dt
 import tempfile
 
 from vitrine import schemas
+from vitrine.jobs import cli
 from vitrine.jobs.maintenance import backfill_reply_history, repair_reply_history
-from vitrine.jobs.snapshot_jobs import contract_status_snapshot, read_history
+from vitrine.jobs.review_store import merge_reviews, read_current_reviews
+from vitrine.jobs.snapshot_jobs import completion_job, contract_status_snapshot, read_history
 from vitrine.operators.graph import connected_components
 from vitrine.plans.history import page_link_changes
 from vitrine.sinks.history import append_partitioned, replace_partitions
@@ -85,3 +87,29 @@ def test_page_links_gained_and_lost(spark):
     rows = [row(JAN, has_fb=1), row(JAN, has_gmb=1), row(FEB, has_gmb=1, has_insta=1), row(MAR, has_gmb=1, has_insta=1)]
     got = page_link_changes(spark.createDataFrame(rows, schemas.LIAISON_HISTORY)).collect()
     assert [tuple(r) for r in got] == [(1, FEB, JAN, ["has_insta"], ["has_fb"])]
+
+
+def test_rejected_listings_stay_in_quarantine_once(spark, tmp_path):
+    rows = [{"shop_id": i, "completion_rate": rate, "shop_status": "actif"}
+            for i, rate in [(1, 50.0), (2, 101.0), (3, 80.0), (3, 81.0), (None, 5.0)]]
+    source, history, quarantine = (str(tmp_path / n) for n in ("listing", "history", "quarantine"))
+    columns = schemas.column_names(schemas.LISTING_EXTRACT)
+    spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows],
+                          schemas.LISTING_EXTRACT).write.parquet(source)
+    for _ in range(2):
+        assert completion_job(spark, source, history, "1-3-2026", "replace", quarantine) == 1
+    assert [r.shop_id for r in spark.read.parquet(history).collect()] == [1]
+    rejected = spark.read.parquet(quarantine).select("shop_id", "reason").collect()
+    assert sorted(map(tuple, rejected), key=str) == [
+        (2, "bad_completion_rate"), (3, "duplicate_shop_id"), (3, "duplicate_shop_id"), (None, "null_shop_id")]
+
+
+def test_a_compacted_store_serves_the_same_reviews(spark, sf0001, tmp_path):
+    feed = spark.read.schema(schemas.REVIEW_EXTRACT).parquet(f"{sf0001}/review_extract.parquet")
+    store, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    for _ in range(2):
+        merge_reviews(feed, store)
+    assert cli.main(["compact", "reviews", "--store", store, "--out", compacted]) == 0
+    before, after = (read_current_reviews(spark, p) for p in (store, compacted))
+    assert spark.read.parquet(compacted).count() == before.count() == spark.read.parquet(store).count() / 2
+    assert not before.exceptAll(after).count()

@@ -46,11 +46,6 @@ def stable_mean(x: Column | str) -> Column:
     return total / F.count(x).cast("double")
 
 
-def mean2(x: Column | str) -> Column:
-    """``round2`` of the stable mean; null when there is no value."""
-    return round2(stable_mean(x))
-
-
 def sum_or_zero(x: Column | str) -> Column:
     """Sum as double that is 0 when every value is null."""
     return F.coalesce(F.sum(_c(x).cast("double")), F.lit(0.0))

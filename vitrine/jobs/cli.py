@@ -11,10 +11,14 @@
     python -m vitrine.jobs.cli run vitrine.plans.reviews:run_reply_latency_by_shop \
         --tables /data/tables --out /data/out/reply_latency [--format csv]
 
+    python -m vitrine.jobs.cli compact reviews --store /data/reviews --out /data/reviews-2
+
 The period is required and validated before anything is read or written.
 ``--replace`` swaps the period's partition instead of appending to it.
 ``run`` applies any ``run_*(spark, base_dir)`` query function to a folder of
-source tables and writes its result as Parquet (default) or CSV.
+source tables and writes its result as Parquet (default) or CSV.  ``--quarantine``
+validates the extract and keeps rejected rows there.  ``compact`` writes a store that jobs
+append to, without its outdated rows, to a new folder for the jobs to go on with.
 """
 
 from __future__ import annotations
@@ -27,9 +31,12 @@ from vitrine.functions.dates import parse_period
 from vitrine.jobs import snapshot_jobs
 from vitrine.jobs.report_job import report_job
 from vitrine.jobs.review_analytics import review_analytics_job
+from vitrine.jobs.review_store import read_current_reviews
 from vitrine.jobs.traffic_analytics import traffic_analytics_job
 from vitrine.session import build_session
 from vitrine.sinks.csv import write_csv
+from vitrine.sinks.history import create_files
+from vitrine.streaming import ratings, reviews, traffic
 
 SNAPSHOT_JOBS = {
     "completion": snapshot_jobs.completion_job,
@@ -39,6 +46,14 @@ SNAPSHOT_JOBS = {
 }
 
 
+STORES = {  # what a store serves, in the columns it is stored in
+    "reviews": read_current_reviews,
+    "reply-states": reviews.read_reply_states,
+    "ratings": ratings.read_latest,
+    "traffic": traffic.read_rollup,
+}
+
+
 def _period(text: str) -> str:
     try:
         parse_period(text)
@@ -57,6 +72,8 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--source", required=True, help="extract (Parquet)")
         s.add_argument("--history", required=True, help="history table folder")
         s.add_argument("--replace", action="store_true", help="replace the period")
+        if name in ("completion", "reviews"):
+            s.add_argument("--quarantine", help="validate rows; table for the rejected ones")
     r = sub.add_parser("report")
     r.add_argument("--tables", required=True, help="folder of source tables")
     r.add_argument("--out", required=True, help="export folder")
@@ -76,6 +93,10 @@ def parser() -> argparse.ArgumentParser:
     tr.add_argument("--media-tools", required=True, help="franchise lookup (Parquet)")
     tr.add_argument("--out", required=True, help="output folder")
     tr.add_argument("--overwrite", action="store_true", help="replace existing outputs")
+    c = sub.add_parser("compact")
+    c.add_argument("kind", choices=list(STORES))
+    c.add_argument("--store", required=True, help="store to read")
+    c.add_argument("--out", required=True, help="new folder")
     q = sub.add_parser("run")
     q.add_argument("query", help="module:function, e.g. vitrine.plans.report:run_period_kpis")
     q.add_argument("--tables", required=True, help="folder of source tables")
@@ -103,6 +124,10 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.out)
         print(f"{args.query}: written to {args.out}")
         return 0
+    if args.job == "compact":
+        rows = create_files(STORES[args.kind](spark, args.store), args.out)
+        print(f"{args.kind}: {rows} rows written to {args.out}")
+        return 0
     if args.job == "review-analytics":
         written = review_analytics_job(spark, args.reviews, args.ratings, args.out,
                                        args.overwrite)
@@ -119,7 +144,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"report written to {args.out}: {kpis.count()} periods")
         return 0
     mode = "replace" if args.replace else "append"
-    rows = SNAPSHOT_JOBS[args.job](spark, args.source, args.history, args.period, mode)
+    options = {"quarantine_path": args.quarantine} if getattr(args, "quarantine", None) else {}
+    rows = SNAPSHOT_JOBS[args.job](spark, args.source, args.history, args.period, mode, **options)
     print(f"{args.job}: {rows} rows written to {args.history} ({mode})")
     return 0
 

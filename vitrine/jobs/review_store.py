@@ -1,40 +1,23 @@
 """The current review table: one row per review, its latest loaded version.
 
-The table is partitioned by a hash bucket of ``review_id``; merging a batch
-of the raw feed reads and rewrites only the buckets the batch touches.
-Keeping the version with the greatest ``ingested_at`` is idempotent and
-order-free, so batches may be merged in any split and order, and a batch
-merged twice changes nothing.
+A batch of the raw feed is appended as it comes, and reading keeps each review's version
+with the greatest ``ingested_at``.  So a batch costs no more than its own rows, batches may
+be merged in any split and order, and one merged twice changes nothing.  ``compact`` in
+``vitrine.jobs.cli`` writes a store without its outdated versions to a new folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine import schemas
-from vitrine.operators.merge import hash_bucket, merge_partitions
 from vitrine.operators.versions import latest_versions
 
-REVIEW_BUCKETS = 64
-CURRENT_REVIEWS = schemas.REVIEW_EXTRACT + ", _bucket INT"
 
-
-def merge_reviews(spark: SparkSession, batch: DataFrame, current_path: str,
-                  buckets: int = REVIEW_BUCKETS) -> None:
-    """Upsert a batch of the review feed into the current review table.
-
-    The table is partitioned by a hash bucket of ``review_id``; only the
-    buckets the batch touches are read and rewritten.  Keeping the version
-    with the greatest ``ingested_at`` is idempotent and order-free.
-    """
-    keyed = batch.where(F.col("review_id").isNotNull()).withColumn(
-        "_bucket", hash_bucket("review_id", buckets))
-    merge_partitions(spark, keyed, current_path, "_bucket", latest_versions, CURRENT_REVIEWS)
-
-
-def read_current_reviews(spark: SparkSession, current_path: str) -> DataFrame:
-    return (spark.read.schema(CURRENT_REVIEWS).parquet(current_path)
-            .select(*schemas.column_names(schemas.REVIEW_EXTRACT)))
+def merge_reviews(batch: DataFrame, store_path: str) -> None:
+    """Upsert a batch of the review feed, by ``review_id``."""
+    latest_versions(batch).write.mode("append").parquet(store_path)
 
 
+def read_current_reviews(spark: SparkSession, store_path: str) -> DataFrame:
+    return latest_versions(spark.read.schema(schemas.REVIEW_EXTRACT).parquet(store_path))

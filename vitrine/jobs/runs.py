@@ -20,7 +20,9 @@ from vitrine.jobs.review_store import merge_reviews, read_current_reviews
 from vitrine.jobs.snapshot_jobs import (CONTRACT_STATUS_SNAPSHOT, completion_job,
                                         contract_status_job, liaisons_job, read_history,
                                         review_reply_job)
+from vitrine.plans.quality import listing_validation
 from vitrine.plans.report import DEFAULT_FRANCHISE
+from vitrine.plans.reviews import review_validation
 from vitrine.plans.snapshots import DEFAULT_PERIOD
 from vitrine.session import new_scratch_path
 from vitrine.sinks.csv import read_csv, write_csv
@@ -102,7 +104,7 @@ def run_snapshot_scan(spark: SparkSession, base_dir: str,
 def run_review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole review feed merged into a new current review table, read back."""
     path = new_scratch_path(spark, "current_reviews")
-    merge_reviews(spark, read_table(spark, base_dir, "review_extract"), path)
+    merge_reviews(read_table(spark, base_dir, "review_extract"), path)
     return read_current_reviews(spark, path)
 
 
@@ -122,3 +124,21 @@ def run_daily_ratings_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame
     path = new_scratch_path(spark, "ratings_dedup")
     write_deduplicated_ratings(spark, table_path(base_dir, "daily_pages_reviews"), path)
     return spark.read.schema(schemas.DAILY_PAGES_REVIEWS).parquet(path)
+
+
+def run_listing_validation_quarantine(spark: SparkSession, base_dir: str,
+                                      period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Every listing row with its reason; rejects go to quarantine, the rest to the completion history."""
+    completion_job(spark, table_path(base_dir, "listing_extract"), new_scratch_path(spark, "completion_history"),
+                   period, quarantine_path=new_scratch_path(spark, "listing_quarantine"))
+    return listing_validation(read_table(spark, base_dir, "listing_extract")).select(
+        "shop_id", "completion_rate", "shop_status", "reason", "accepted")
+
+
+def run_review_validation_quarantine(spark: SparkSession, base_dir: str,
+                                     period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Every feed row with its reason; rejects go to quarantine, the rest to the reply history."""
+    review_reply_job(spark, table_path(base_dir, "review_extract"), new_scratch_path(spark, "review_reply_history"),
+                     period, quarantine_path=new_scratch_path(spark, "review_quarantine"))
+    return review_validation(read_table(spark, base_dir, "review_extract")).select(
+        "review_id", "ingested_at", "reason", "accepted")

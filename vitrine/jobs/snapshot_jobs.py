@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from vitrine import schemas
 from vitrine.functions.dates import parse_period
 from vitrine.functions.zones import status_label
+from vitrine.plans.quality import listing_validation
+from vitrine.plans.reviews import review_validation
 from vitrine.plans.snapshots import (completion_snapshot, liaisons_snapshot,
                                      review_reply_snapshot, stamp_date)
-from vitrine.sinks.history import append_partitioned, replace_partitions
+from vitrine.sinks.history import append_partitioned, replace_partitions, split_quarantine
 
 
 def _write(df: DataFrame, history_path: str, partition_col: str, mode: str, period: str) -> int:
@@ -28,18 +30,29 @@ def _write(df: DataFrame, history_path: str, partition_col: str, mode: str, peri
 
 
 def completion_job(spark: SparkSession, listing_path: str, history_path: str, period: str,
-                   mode: str = "append") -> int:
-    """Listing extract -> completion snapshot -> history partitioned by ``period``."""
-    parse_period(period)
+                   mode: str = "append", quarantine_path: str | None = None) -> int:
+    """Listing extract -> completion snapshot -> history partitioned by ``period``.
+
+    With ``quarantine_path``, rows that fail validation go there, with the reason, and only
+    accepted rows reach the history.
+    """
+    day = parse_period(period)
     listing = spark.read.schema(schemas.LISTING_EXTRACT).parquet(listing_path)
+    if quarantine_path:
+        listing = split_quarantine(listing_validation(listing), quarantine_path, day.isoformat())
     return _write(completion_snapshot(listing, period), history_path, "period", mode, period)
 
 
 def review_reply_job(spark: SparkSession, reviews_path: str, history_path: str, period: str,
-                     mode: str = "append") -> int:
-    """Review extract -> reply-rate snapshot -> history partitioned by ``date``."""
-    parse_period(period)
+                     mode: str = "append", quarantine_path: str | None = None) -> int:
+    """Review extract -> reply-rate snapshot -> history partitioned by ``date``.
+
+    ``quarantine_path`` works as in ``completion_job``.
+    """
+    day = parse_period(period)
     reviews = spark.read.schema(schemas.REVIEW_EXTRACT).parquet(reviews_path)
+    if quarantine_path:
+        reviews = split_quarantine(review_validation(reviews), quarantine_path, day.isoformat())
     return _write(review_reply_snapshot(reviews, period), history_path, "date", mode, period)
 
 

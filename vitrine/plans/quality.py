@@ -247,16 +247,6 @@ def run_listing_missing_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return listing_missing_fields(read_table(spark, base_dir, "listing_extract"))
 
 
-def run_listing_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated listing rows with reasons; rejects go to a quarantine table."""
-    from vitrine.session import new_scratch_path
-    from vitrine.sinks.history import split_quarantine
-
-    checked = listing_validation(read_table(spark, base_dir, "listing_extract"))
-    split_quarantine(checked, new_scratch_path(spark, "listing_quarantine"))
-    return checked.select("shop_id", "completion_rate", "shop_status", "reason", "accepted")
-
-
 def run_status_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SourceTables(spark, base_dir)
     return status_disagreements(t.listing_extract, t.liaison_extract, t.lookup_myspace)

@@ -281,18 +281,3 @@ def run_review_volume_hot_shops(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_review_reply_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_reply_backfill(_reviews(spark, base_dir))
-
-
-def run_review_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated feed: every row with its reason; rejects go to a quarantine table."""
-    from vitrine.sinks.history import split_quarantine
-    from vitrine.session import new_scratch_path
-
-    checked = review_validation(_reviews(spark, base_dir))
-    split_quarantine(checked, new_scratch_path(spark, "review_quarantine"))
-    return checked.select("review_id", "ingested_at", "reason", "accepted")
-
-
-def run_latest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_versions(_reviews(spark, base_dir))
-

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Adaptive execution re-plans joins from runtime sizes, coalesces small
@@ -68,3 +68,17 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used location under the scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(ddl).parquet(path)
+    return spark.createDataFrame([], ddl)

@@ -67,12 +67,15 @@ def _writer_for(df: DataFrame, path: str | None, partition_col: str | None,
     return writer
 
 
-def split_quarantine(checked: DataFrame, quarantine_path: str,
-                     reason_col: str = "reason") -> DataFrame:
-    """Append rows with a non-null reason to a quarantine table; return the accepted rows."""
-    rejected = checked.where(F.col(reason_col).isNotNull())
-    rejected.write.mode("append").parquet(quarantine_path)
-    return checked.where(F.col(reason_col).isNull()).drop(reason_col)
+def split_quarantine(checked: DataFrame, quarantine_path: str, load: str) -> DataFrame:
+    """Write rows with a ``reason`` to a quarantine table; return the accepted rows.
+
+    The table is partitioned by ``load``, a name of letters, digits, ``-`` and ``_``.
+    Validating the same load again replaces its rejects.
+    """
+    rejected = checked.where(F.col("reason").isNotNull()).withColumn("load", F.lit(load))
+    replace_partitions(rejected, quarantine_path, "load", load)
+    return checked.where(F.col("reason").isNull()).drop("reason", "accepted")
 
 
 def create_files(df: DataFrame, path: str) -> int:

@@ -3,9 +3,9 @@
 The state per page and medium is two maxima over (date, value) pairs: the
 greatest date with the smallest rating of that date (kept as the maximum
 of date and negated rating) and the greatest date with the largest rating
-count.  Both are plain streaming aggregations, so a row older than the
-current latest can never replace it, and the state survives restarts in
-the checkpoint.
+count.  Each batch appends its own maxima and reading takes the maxima over all,
+so a row older than the current latest can never replace it, and a batch
+stored again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import schemas
-from vitrine.operators.merge import hash_bucket, path_exists
-from vitrine.session import scratch_root
 from vitrine.streaming.common import read_feed
 
 LATEST_RATINGS = ("page_id STRING, media STRING, rating_date DATE, rating DOUBLE, "
-                  "rating_count BIGINT, _bucket INT")
-PAGE_BUCKETS = 16
+                  "rating_count BIGINT")
 
 
 def latest_ratings(feed: DataFrame) -> DataFrame:
+    """Per page and medium: its latest rated date, with that date's lowest rating and highest count."""
     rated = feed.where(F.col("rating").isNotNull())
     return (rated.groupBy("page_id", "media")
             .agg(F.max(F.struct("date", (-F.col("rating")).alias("neg"))).alias("_r"),
@@ -33,33 +31,16 @@ def latest_ratings(feed: DataFrame) -> DataFrame:
                     F.col("_c.rating_count").alias("rating_count")))
 
 
-def upsert_latest(batch: DataFrame, served_path: str) -> None:
-    spark = batch.sparkSession
-    scratch_root(spark)
-    rows = batch.withColumn("_bucket", hash_bucket("page_id", PAGE_BUCKETS))
-    keys = F.struct("page_id", "media")
-    if path_exists(spark, served_path):
-        buckets = rows.select("_bucket").distinct()
-        kept = (spark.read.schema(LATEST_RATINGS).parquet(served_path)
-                .join(buckets, "_bucket", "left_semi")
-                .withColumn("_k", keys)
-                .join(rows.select(keys.alias("_k")), "_k", "left_anti").drop("_k"))
-        rows = kept.unionByName(rows.select(*kept.columns))
-    rows = rows.checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(served_path))
-
-
 def start_latest_ratings(spark: SparkSession, feed_path: str, served_path: str,
                          checkpoint_path: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None):
     feed = read_feed(spark, feed_path, schemas.DAILY_PAGES_REVIEWS, max_files_per_trigger)
-    writer = (latest_ratings(feed).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, _: upsert_latest(df, served_path)))
+    writer = (feed.writeStream.option("checkpointLocation", checkpoint_path)
+              .foreachBatch(lambda df, _: latest_ratings(df).write.mode("append").parquet(served_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_latest(spark: SparkSession, served_path: str) -> DataFrame:
-    return spark.read.schema(LATEST_RATINGS).parquet(served_path).drop("_bucket")
+    stored = spark.read.schema(LATEST_RATINGS).parquet(served_path)
+    return latest_ratings(stored.withColumnRenamed("rating_date", "date"))

@@ -2,9 +2,9 @@
 
 A stateful streaming aggregation keeps the running totals of every
 page-month in the state store; no watermark is set, because a row for a
-month already reported must still update it.  Each micro-batch emits the
-updated page-months (update mode) and a keyed upsert replaces those rows
-in the served rollup, rewriting only the month partitions touched.
+month already reported must still update it.  Each micro-batch appends the
+page-months it updated.  Totals only grow, so the one over the most days is
+the latest, and reading keeps it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrine import schemas
 from vitrine.functions.dates import month_start
-from vitrine.operators.merge import path_exists
 from vitrine.plans.traffic import ROLLUP_MEASURES, ROLLUP_SCHEMA
-from vitrine.session import scratch_root
 from vitrine.streaming.common import read_feed
 
 
@@ -25,21 +23,6 @@ def monthly_totals(feed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"), *[F.sum(m).alias(m) for m in ROLLUP_MEASURES]))
 
 
-def upsert_rollup(batch: DataFrame, rollup_path: str) -> None:
-    spark = batch.sparkSession
-    scratch_root(spark)
-    rows = batch.select(*schemas.column_names(ROLLUP_SCHEMA))
-    if path_exists(spark, rollup_path):
-        months = rows.select("month").distinct()
-        kept = (spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
-                .join(months, "month", "left_semi")
-                .join(rows.select("page_id", "month"), ["page_id", "month"], "left_anti"))
-        rows = kept.select(*rows.columns).unionByName(rows)
-    rows = rows.checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(rollup_path))
-
-
 def start_traffic_monthly(spark: SparkSession, feed_path: str, rollup_path: str,
                           checkpoint_path: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
@@ -47,11 +30,12 @@ def start_traffic_monthly(spark: SparkSession, feed_path: str, rollup_path: str,
                      max_files_per_trigger)
     writer = (monthly_totals(feed).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda df, _: upsert_rollup(df, rollup_path)))
+              .foreachBatch(lambda df, _: df.write.mode("append").parquet(rollup_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
+    totals = F.max(F.struct("days", *ROLLUP_MEASURES)).alias("totals")
     return (spark.read.schema(ROLLUP_SCHEMA).parquet(rollup_path)
-            .select(*schemas.column_names(ROLLUP_SCHEMA)))
+            .groupBy("page_id", "month").agg(totals).select("page_id", "month", "totals.*"))
