@@ -183,3 +183,30 @@ def test_zone_boundaries(spark):
 def test_period_text_must_be_exact(text):
     with pytest.raises(ValueError):
         parse_period(text)
+
+
+def test_pages_and_franchise_rows_multiply_and_spellings_meet(spark):
+    """One shop with two pages and two lookup rows, under two spellings of its franchise."""
+    def frame(ddl, rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in schemas.column_names(ddl)) for r in rows], ddl)
+
+    traffic = frame(schemas.GOOGLE_PAGES_PERFORMANCE_REPORT, [
+        {"page_id": page, "date": d(day), "business_impressions": n}
+        for page, day, n in [("p", "2026-01-03", 10), ("p", "2026-01-04", 5), ("q", "2026-01-05", 100),
+                             ("p", "2025-12-31", 1000), ("other", "2026-01-05", 7)]])
+    links = frame(schemas.LOOKUP_MYSPACE, [
+        {"erp_shop_id": "1", "gmb_page_id": "p", "inactive": 0}, {"erp_shop_id": "1", "gmb_page_id": "p", "inactive": 0},
+        {"erp_shop_id": "1", "gmb_page_id": "q", "inactive": 1}, {"erp_shop_id": "2", "gmb_page_id": "other"}])
+    lookup = frame(schemas.LOOKUP_MEDIA_TOOLS, [
+        {"erp_shop_id": "1", "shop_label": "Shop", "franchise_label": label} for label in ("Café", "Café", "CAFE")]
+        + [{"erp_shop_id": "2", "shop_label": "Other", "franchise_label": "Cafe "}])
+    got = report.monthly_performance(traffic, links, lookup, "cafe").collect()
+    # Page p: 15 impressions, two links, and two lookup rows of one spelling but one of the other.
+    assert sorted((r.page_id, r.franchise_label, r.impressions_total) for r in got) == [
+        ("p", "CAFE", 30), ("p", "Café", 60), ("q", "CAFE", 100), ("q", "Café", 200)]
+    ratings = frame(schemas.DAILY_PAGES_REVIEWS, [
+        {"erp_shop_id": shop, "page_id": "p", "date": d(day), "rating": 4.0, "media": media}
+        for shop, day, media in [("1", "2026-01-01", "gmb"), ("1", "2026-01-02", "GMB"), ("1", "2026-01-03", "fb"),
+                                 ("2", "2026-01-04", "gmb")]])
+    days = [r.date for r in report.daily_ratings(ratings, lookup, "CAFÉ").collect()]
+    assert days == [d("2026-01-02")] * 3 + [d("2026-01-01")] * 3

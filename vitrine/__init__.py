@@ -12,7 +12,7 @@ functions/  Column helpers (dates, rounding, presence flags, zones, labels)
 sources/    Readers: Parquet tables with declared schemas, JDBC, snapshots
 sinks/      Writers: partitioned append, replace-period, create table, CSV
 operators/  Reusable relational building blocks (latest version, ranking,
-            exact selection, connected components, keyed merges)
+            exact selection, connected components)
 plans/      The queries: snapshots, report, reviews, traffic, history, quality
 jobs/       Runnable jobs that read, transform and write (with a CLI)
 streaming/  Structured Streaming versions of the feeds
