@@ -51,6 +51,21 @@ def test_disguises_map_back_to_the_source(text, kind, found):
     assert (KINDS.index(kind), found) in [(k, text[a:b]) for a, k, b in spans]
 
 
+def found_and_masked(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = {r["doc_id"]: r["spans"] for r in locate_identifiers(docs).collect()}
+    masked = {r["doc_id"]: r["text"] for r in mask_identifiers(docs).collect()}
+    return [(spans[i], masked[i]) for i in range(len(texts))]
+
+
+def test_every_disguise_is_found_in_tables(spark):
+    texts = ["write to jo [at] site.org", "write to jo ( AT ) site.org", "jo@site\u00a0dot\u00a0org",
+             "we met at noon [again]"]
+    assert found_and_masked(spark, texts) == [
+        ("email:9:25", "write to [email]"), ("email:9:27", "write to [email]"), ("email:0:15", "[email]"),
+        ("", texts[3])]
+
+
 def test_ordinary_words_are_no_disguise():
     for text in ("we met at noon", "a dot on the map", "one two three", "at the dot com boom"):
         assert find_disguised(text, []) == []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.inputs import read_corpus
-from vitrine.llm.words import ALNUM_FOLDED, SLICE_BYTES, split_words, text_slices
+from vitrine.llm.words import ASCII_FOLDED, SLICE_BYTES, split_words, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -41,12 +41,21 @@ _DISGUISE = re.compile(
     rf"(?P<digits>\b(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD}|[0-9]))+\b)"
     r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)\w))"
     r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))", re.IGNORECASE)
-#: Hashes of words without which no word disguise exists, and lead bytes of look-alikes:
+
+
+def _word_hashes(words: str) -> np.ndarray:
+    data = np.frombuffer(words.encode(), np.uint8)
+    return np.sort(split_words(data, np.array([0, len(data)]), ASCII_FOLDED).hash)
+
+
+#: Every disguise has one of these words, or "at" in brackets, or lead bytes of look-alikes:
 #: Greek, Cyrillic, full-width forms.
-_CUES = np.sort(split_words(np.frombuffer(b"dot " + " ".join(_DIGIT_WORDS).encode(), np.uint8),
-                            np.array([0, 4 + len(" ".join(_DIGIT_WORDS))]), ALNUM_FOLDED).hash)
+_CUES = _word_hashes(" ".join(["dot", *_DIGIT_WORDS]))
+_AT = _word_hashes("at")
 _CUE_BYTES = np.zeros(256, bool)
 _CUE_BYTES[[*range(0xCE, 0xD5), 0xEF]] = True
+_BRACKETS = np.zeros(256, bool)
+_BRACKETS[[*b"[({<"]] = True
 _PLAIN_BYTES = np.zeros(256, bool)
 _PLAIN_BYTES[[*b"0123456789@"]] = True
 
@@ -136,14 +145,22 @@ def render(spans: list[Span]) -> str:
 
 def _worth_reading(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts that may hold plain identifiers, and texts that may hold disguised ones."""
-    words = split_words(data, offsets, ALNUM_FOLDED)
-    cue = np.zeros(len(offsets) - 1, bool)
-    near = np.minimum(np.searchsorted(_CUES, words.hash), len(_CUES) - 1)
-    cue[words.text()[_CUES[near] == words.hash]] = True
-    plain = np.zeros(len(offsets) - 1, bool)
-    for flags, table in ((plain, _PLAIN_BYTES), (cue, _CUE_BYTES)):
+    words = split_words(data, offsets, ASCII_FOLDED)
+    owner = words.text()
+
+    def with_word(known: np.ndarray) -> np.ndarray:
+        flags = np.zeros(len(offsets) - 1, bool)
+        near = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+        flags[owner[known[near] == words.hash]] = True
+        return flags
+
+    def with_byte(table: np.ndarray) -> np.ndarray:
+        flags = np.zeros(len(offsets) - 1, bool)
         flags[np.searchsorted(offsets, np.flatnonzero(table[data]), "right") - 1] = True
-    return plain, cue
+        return flags
+
+    cue = with_word(_CUES) | with_word(_AT) & with_byte(_BRACKETS) | with_byte(_CUE_BYTES)
+    return with_byte(_PLAIN_BYTES), cue
 
 
 def scan_batch(batch: pa.RecordBatch, text: str = "_text") -> Iterator[tuple]:

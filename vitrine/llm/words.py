@@ -44,6 +44,8 @@ def byte_class(separators: tuple[int, ...], fold_case: bool) -> ByteClass:
 SPACED = byte_class(_SPACES, False)
 SPACED_FOLDED = byte_class(_SPACES, True)
 ALNUM_FOLDED = byte_class(_NOT_ALNUM, True)
+#: Runs of ASCII letters and digits alone; they hash as in ``ALNUM_FOLDED``.
+ASCII_FOLDED = byte_class((*_NOT_ALNUM, *range(0x80, 0x100)), True)
 
 
 class Words(NamedTuple):
