@@ -66,6 +66,13 @@ def test_every_disguise_is_found_in_tables(spark):
         ("", texts[3])]
 
 
+def test_partly_disguised_identifiers_are_masked_whole(spark):
+    texts = ["ask maria.g\u0430rcia@site.org now", "ask jo@mail.site dot org now", "ask jo@site.org, one two"]
+    assert found_and_masked(spark, texts) == [
+        ("email:4:25,email:12:25", "ask [email] now"), ("email:4:16,email:4:24", "ask [email] now"),
+        ("email:4:15", "ask [email], one two")]
+
+
 def test_ordinary_words_are_no_disguise():
     for text in ("we met at noon", "a dot on the map", "one two three", "at the dot com boom"):
         assert find_disguised(text, []) == []

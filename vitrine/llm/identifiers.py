@@ -120,7 +120,10 @@ def plain_form(text: str) -> tuple[str, list[int], list[int]] | None:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only without disguises; none overlaps one of ``plain`` of its kind."""
+    """Identifiers that show, or show whole, only without disguises.
+
+    None lies within one of ``plain`` of its kind; it may reach beyond one.
+    """
     form = plain_form(text)
     if form is None:
         return []
@@ -136,7 +139,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
 
     found = [(source(a, False), kind, source(b, True)) for a, kind, b in find_identifiers(new)]
     return [(a, kind, b) for a, kind, b in found
-            if not any(k == kind and a < y and x < b for x, k, y in plain)]
+            if not any(k == kind and x <= a and b <= y for x, k, y in plain)]
 
 
 def render(spans: list[Span]) -> str:
