@@ -38,3 +38,20 @@ def test_changed_notices(spark):
     assert got[2][0] == "bsd" and 0.7 < got[2][1] < 1
     assert got[3] == ("", 0.0)
     assert got[4] == ("cc-by,cc-by-nc", 1.0)
+
+
+def test_names_and_versions_decide(spark):
+    texts = {
+        "licensed under the GNU General Public License, version 2": "gpl",
+        "It is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "licensed under the GNU Lesser General Public License, version 3": "gpl",
+        "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa", "Shared under CC BY-SA": "cc-by,cc-by-sa",
+        "Licensed under the Apache Licence, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Distributed under the MIT License": "mit", "Released under the MIT licence": "mit",
+        "Released under the BSD License": "",
+        "Released under the new rules. " * 40 + "Released under an MIT License": "mit"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"] for r in find_licenses(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
