@@ -24,6 +24,18 @@ def test_only_the_article_is_left(around, article):
         assert got[:-3] in ([["A bridge"]] if article else [["A bridge"], []])
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">{}</div>', '<div class="no-sidebar">{}</div>', '<div id="search-results">{}</div>',
+    '<main><div class="widget"><div>{}</div></div></main>', '<div class="banner"><div class="social">{}</div></div>'])
+@pytest.mark.parametrize("tag", ['<article>', '<article class="post comments-open">', "<main>"])
+def test_a_marked_wrapper_hides_no_article(wrapper, tag):
+    end = "</main>" if tag == "<main>" else "</article>"
+    article = f'{tag}<h1>A bridge</h1><p>{PROSE}</p><div class="ad">{PROSE}</div><p>{PROSE}</p>{end}'
+    beside = f'<div class="sidebar"><p>{PROSE}</p></div><div class="comments"><article><p>{PROSE}</p></article></div>'
+    assert main_blocks(wrapper.format(article + beside)) == ["A bridge", PROSE, PROSE]
+    assert main_blocks(wrapper.format(beside + article)) == ["A bridge", PROSE, PROSE]
+
+
 def test_markup_and_white_space():
     assert main_blocks("<article><p>a&amp;b\n\t c<br>d <b>e</b>f<p title='>'>&lt;g&gt; &am</article>") == [
         "a&b c d ef", "<g> &am"]

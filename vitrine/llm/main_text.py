@@ -5,6 +5,9 @@ blocks in menus, notices, comments and the like, and blocks that are mostly link
 boilerplate; longer blocks rich in stop words are text.  What stays open, such as short
 lines, inherits the label of the nearest decided neighbour.  The borders of an article
 element count as decided text, so an article of short lines survives whole.
+
+A name such as "search-results" may stand on a wrapper around the whole layout.  So an
+article element in or with such a name is still text if it holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -57,6 +60,9 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*+)>"
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Names that tell of a part elsewhere, such as "has-sidebar".
+_ELSEWHERE = re.compile(r"\b(?:has|no|with|without)[-_]+[a-z]+")
+_ARTICLE, _MARKED, _MARKED_ARTICLE = range(3)
 
 
 class Block(NamedTuple):
@@ -64,21 +70,52 @@ class Block(NamedTuple):
     link_share: float
     aside: bool
     article: int  # number of the article element it stands in, 0 outside
+    hidden: tuple[int, int] = (0, 0)  # (wrapper, article) if only a name around the article makes it aside
+
+
+def hidden_article(regions: list[list]) -> tuple[int, int]:
+    """Numbers of the innermost article's marked wrapper and of the outermost article in that wrapper."""
+    if not regions or regions[-1][2] == _MARKED or any(r[2] and r[0] in _ASIDE for r in regions):
+        return 0, 0
+    wrapper = max((k for k, r in enumerate(regions) if r[2]), default=-1)
+    if wrapper < 0:
+        return 0, 0
+    return regions[wrapper][3], regions[wrapper + (regions[wrapper][2] == _MARKED)][3]
+
+
+def show_main_article(blocks: list[Block]) -> list[Block]:
+    """Undo the marks around the longest hidden article if it holds most of the text.
+
+    Without another article, marked blocks don't count against it.
+    """
+    sizes: dict[tuple[int, int], int] = {}
+    for b in blocks:
+        if b.hidden[0]:
+            sizes[b.hidden] = sizes.get(b.hidden, 0) + len(b.text)
+    if not sizes:
+        return blocks
+    longest = max(sizes, key=sizes.__getitem__)
+    other = any(b.article and not b.aside for b in blocks)
+    rest = sum(len(b.text) for b in blocks if b.hidden != longest and (other or not b.aside))
+    if sizes[longest] <= rest:
+        return blocks
+    return [b._replace(aside=False) if b.hidden[0] == longest[0] else b for b in blocks]
 
 
 def cut_blocks(html: str) -> list[Block]:
     """Blocks with text, in page order."""
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = links = article = articles = 0
-    regions: list[list] = []  # open boilerplate and article elements: [name, depth, is boilerplate]
+    linked = links = article = articles = opened = 0
+    regions: list[list] = []  # open boilerplate and article elements: [name, depth, kind, number]
     done = 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked / len(text), any(r[2] for r in regions), article))
+            blocks.append(Block(text, linked / len(text), any(r[2] for r in regions), article,
+                                hidden_article(regions)))
         parts.clear()
         linked = 0
 
@@ -106,22 +143,28 @@ def cut_blocks(html: str) -> list[Block]:
                         if not regions[k][1]:
                             del regions[k:]
                         break
-                article = article if any(not r[2] for r in regions) else 0
+                article = article if any(r[2] != _MARKED for r in regions) else 0
                 continue
             names = {w for m in _NAMING.finditer(token["rest"])
-                     for w in re.findall("[a-z]+", m[m.lastindex].lower())} if token["rest"] else set()
+                     for w in re.findall("[a-z]+", _ELSEWHERE.sub(" ", m[m.lastindex].lower()))} if token["rest"] else set()
             aside = name in _ASIDE or bool(names & _ASIDE_NAMES) or (
                 not article and (name in _PAGE_TOP or bool(names & _PAGE_TOP)))
             if name in ("body", "html"):
                 aside = False
+            opened += 1
             if not aside and (name in ("article", "main") or "main" in names):
                 if not any(r[0] != name and r[2] and r[0] == "div" for r in regions):
                     regions = [r for r in regions if not r[2]]  # an unclosed menu ends here
                 articles += 1
                 article = articles
-                regions.append([name, 1, False])
+                regions.append([name, 1, _ARTICLE, opened])
+            elif aside and name in ("article", "main"):
+                if not article:
+                    articles += 1
+                    article = articles
+                regions.append([name, 1, _MARKED_ARTICLE, opened])
             elif aside:
-                regions.append([name, 1, True])
+                regions.append([name, 1, _MARKED, opened])
             else:
                 for r in reversed(regions):
                     if r[0] == name:
@@ -129,7 +172,7 @@ def cut_blocks(html: str) -> list[Block]:
                         break
     parts.append(html[done:])
     close_block()
-    return blocks
+    return show_main_article(blocks)
 
 
 def first_pass(block: Block) -> bool | None:
