@@ -36,6 +36,16 @@ def test_a_marked_wrapper_hides_no_article(wrapper, tag):
     assert main_blocks(wrapper.format(beside + article)) == ["A bridge", PROSE, PROSE]
 
 
+@pytest.mark.parametrize("prose", [
+    "В городе построили новый мост, и теперь по нему каждый день ходят все жители, которые живут у реки.",
+    "W mieście zbudowano nowy most i codziennie chodzą po nim wszyscy mieszkańcy, którzy mieszkają nad rzeką.",
+    "市里新建了一座桥，住在河边的居民现在每天都从桥上走过，大家都很高兴。"])
+def test_pages_in_other_languages(prose):
+    links = '<ul><li><a href="x">' + prose + "</a></li></ul>"
+    assert main_blocks(f'{links}<div><p>{prose}</p><p>{prose}</p></div><div class="ad">{prose}</div>') == [prose] * 2
+    assert main_blocks(f"<div><p>{PROSE}</p></div><hr><div>{' '.join(['bolt nut'] * 8)}</div>") == [PROSE]
+
+
 def test_markup_and_white_space():
     assert main_blocks("<article><p>a&amp;b\n\t c<br>d <b>e</b>f<p title='>'>&lt;g&gt; &am</article>") == [
         "a&b c d ef", "<g> &am"]

@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides clear cases:
 blocks in menus, notices, comments and the like, and blocks that are mostly links, are
-boilerplate; longer blocks rich in stop words are text.  What stays open, such as short
+boilerplate; longer blocks rich in stop words are text.  On a page in a language without
+a list of stop words, length and few links are enough.  What stays open, such as short
 lines, inherits the label of the nearest decided neighbour.  The borders of an article
 element count as decided text, so an article of short lines survives whole.
 
@@ -25,6 +26,8 @@ from vitrine.llm.inputs import read_corpus
 MIN_WORDS = 12
 MIN_STOP_DENSITY = 0.15
 MAX_LINK_DENSITY = 0.4
+#: Stop words fit a page's language if blocks rich in them have this share of its longer blocks' words.
+MIN_FITTING = 0.25
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
@@ -59,6 +62,9 @@ _TOKEN = re.compile(
     rf"|<(?P<opaque>{'|'.join(_OPAQUE)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=opaque)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*+)>"
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+_WORD = re.compile(r"[^\W\d_]+")
+#: Scripts without spaces between words: Thai to Khmer, kana, ideographs.  Two characters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Names that tell of a part elsewhere, such as "has-sidebar".
 _ELSEWHERE = re.compile(r"\b(?:has|no|with|without)[-_]+[a-z]+")
@@ -175,22 +181,33 @@ def cut_blocks(html: str) -> list[Block]:
     return show_main_article(blocks)
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for text, False for boilerplate, None if the block alone doesn't tell."""
+def first_pass(block: Block) -> tuple[bool | None, int]:
+    """(label, words): True for text, False for boilerplate, None if the block alone doesn't tell.
+
+    The number of words is 0 for boilerplate and for short blocks.
+    """
     if block.aside or block.link_share > MAX_LINK_DENSITY:
-        return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    if len(words) < MIN_WORDS:
-        return None
-    if sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words):
-        return True
-    return None if block.article else False
+        return False, 0
+    words = _WORD.findall(block.text.lower())
+    size = len(words)
+    if not block.text.isascii():
+        size = max(size, len(_UNSPACED.findall(block.text)) // 2)
+    if size < MIN_WORDS:
+        return None, 0
+    return sum(w in STOP_WORDS for w in words) >= MIN_STOP_DENSITY * len(words) or None, size
+
+
+def label_blocks(blocks: list[Block]) -> list[bool | None]:
+    """Labels of the first pass; long blocks with few stop words depend on the page's language."""
+    first = [first_pass(b) for b in blocks]
+    fits = sum(n for label, n in first if label) >= MIN_FITTING * sum(n for _, n in first)
+    return [not fits if label is None and n and not b.article else label for b, (label, n) in zip(blocks, first)]
 
 
 def main_blocks(html: str) -> list[str]:
     """Text of the blocks that belong to the page's article."""
     blocks = cut_blocks(html)
-    labels = [first_pass(b) for b in blocks]
+    labels = label_blocks(blocks)
 
     def nearest(i: int, step: int) -> tuple[int, bool]:
         """(distance, label) of the next decided block or article border in a direction."""
