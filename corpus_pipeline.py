@@ -23,7 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The first document of every group of near copies: five-word runs, similarity 0.8."""
-    return near_copies.keep_one_of_each(docs, size=5, percent=80)
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    return near_copies.keep_one_of_each(docs, size=5, percent=80, row=place)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

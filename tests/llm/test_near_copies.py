@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import keep_one_copy
 from vitrine.llm import near_copies
 from vitrine.llm.near_copies import group_near_copies, keep_one_of_each
 
@@ -56,6 +57,16 @@ def test_equals_all_pairs(spark, monkeypatch, crowd, block, groups, copies):
             i for i, (_, c) in expected.items() if i == c}
 
 
+def test_one_row_of_a_group_stays(spark, tmp_path):
+    a, b = "one two three four five six seven", "a b c d e f g h"
+    rows = [(1, a), (1, a), (None, a), (3, a), (3, b), (None, "x y z"), (None, "x y z"), (4, None), (4, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    for kept in (keep_one_of_each(docs), keep_one_copy(spark, docs, "")):
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+            [(1, a), (3, b), (None, "x y z"), (4, None), (4, None)], key=str)
+
+
 def test_nothing_to_compare(spark):
     docs = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (None, "a")], "doc_id bigint, text string")
     assert sorted(map(tuple, group_near_copies(docs).collect()), key=str) == [

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.inputs import read_corpus
@@ -366,10 +366,21 @@ def group_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("_name", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The documents without near copies of an earlier doc_id, with all their columns."""
-    copies = group_near_copies(docs, size, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+def keep_one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
+                     row: Column | None = None) -> DataFrame:
+    """One row of every group of near copies, with all its columns: the one with the smallest doc_id.
+
+    Rows may share a doc_id or have none.  ``row`` is different for every row and the same
+    whenever ``docs`` is read; without it the rows are numbered in a stored copy.
+    """
+    if row is None:
+        keyed = materialized(docs.withColumn("_row", F.monotonically_increasing_id()))
+    else:
+        keyed = docs.withColumn("_row", row)
+    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+    copies = (group_near_copies(named, size, percent).where("doc_id != component_id")
+              .select(F.col("doc_id._row").alias("_row")))
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
