@@ -4,8 +4,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from vitrine.jobs import runs
-from vitrine.plans import (history, history_sql, quality, quality_sql, reviews, reviews_sql,
-                           traffic, traffic_sql)
+from vitrine.plans import (history, history_sql, movements, profile_lift, quality, quality_sql,
+                           reviews, reviews_sql, traffic, traffic_sql)
 
 CASES = [
     (reviews.run_reply_within_48h_rate, reviews_sql.REPLY_WITHIN_48H_RATE_SQL),
@@ -17,6 +17,9 @@ CASES = [
     (reviews.run_review_volume_hot_shops, reviews_sql.REVIEW_VOLUME_HOT_SHOPS_SQL),
     (runs.run_review_validation_quarantine, reviews_sql.REVIEW_VALIDATION_QUARANTINE_SQL),
     (reviews.run_review_reply_backfill, reviews_sql.REVIEW_REPLY_BACKFILL_SQL),
+    (reviews.run_reviews_to_green_zone, reviews_sql.REVIEWS_TO_GREEN_ZONE_SQL),
+    (movements.run_active_shop_movements, history_sql.ACTIVE_SHOP_MOVEMENTS_SQL),
+    (profile_lift.run_profile_field_traffic_lift, traffic_sql.PROFILE_FIELD_TRAFFIC_LIFT_SQL),
     (reviews.run_reply_rate_trend, reviews_sql.REPLY_RATE_TREND_SQL),
     (traffic.run_traffic_monthly_all_pages, traffic_sql.TRAFFIC_MONTHLY_ALL_PAGES_SQL),
     (traffic.run_traffic_month_over_month, traffic_sql.TRAFFIC_MONTH_OVER_MONTH_SQL),

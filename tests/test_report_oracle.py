@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from vitrine.plans import report, report_sql, snapshots, snapshots_sql
+from vitrine.plans import report, report_levels, report_sql, snapshots, snapshots_sql
 
 CASES = [
     (snapshots.run_completion_snapshot, snapshots_sql.COMPLETION_SNAPSHOT_SQL),
@@ -19,6 +19,8 @@ CASES = [
     (report.run_franchise_period_kpis, report_sql.FRANCHISE_PERIOD_KPIS_SQL),
     (report.run_shop_contract_status, report_sql.SHOP_CONTRACT_STATUS_SQL),
     (report.run_franchise_zone_counts, report_sql.FRANCHISE_ZONE_COUNTS_SQL),
+    (report_levels.run_report_totals, report_sql.REPORT_TOTALS_SQL),
+    (report_levels.run_report_join_coverage, report_sql.REPORT_JOIN_COVERAGE_SQL),
 ]
 
 

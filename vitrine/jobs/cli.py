@@ -8,6 +8,9 @@
     python -m vitrine.jobs.cli report --tables /data/tables --out /data/report \\
         --franchise Nidora2025 [--medium gmb] [--since 2026-01-01]
 
+    python -m vitrine.jobs.cli close --period 1-3-2026 --tables /data/tables \\
+        --histories /data/history --out /data/report
+
     python -m vitrine.jobs.cli run vitrine.plans.reviews:run_reply_latency_by_shop \
         --tables /data/tables --out /data/out/reply_latency [--format csv]
 
@@ -18,7 +21,8 @@ The period is required and validated before anything is read or written.
 ``run`` applies any ``run_*(spark, base_dir)`` query function to a folder of
 source tables and writes its result as Parquet (default) or CSV.  ``--quarantine``
 validates the extract and keeps rejected rows there.  ``compact`` writes a store that jobs
-append to, without its outdated rows, to a new folder for the jobs to go on with.
+append to, without its outdated rows, to a new folder for the jobs to go on with.  ``close`` refreshes
+all three histories for a period and reports every franchise; run it again if it was stopped.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ import sys
 
 from vitrine.functions.dates import parse_period
 from vitrine.jobs import snapshot_jobs
+from vitrine.jobs.monthly_close import close_month
 from vitrine.jobs.report_job import report_job
 from vitrine.jobs.review_analytics import review_analytics_job
 from vitrine.jobs.review_store import read_current_reviews
@@ -82,6 +87,11 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--since", default="2026-01-01")
     r.add_argument("--french-headers", action="store_true",
                    help="label KPI columns with the original French names")
+    m = sub.add_parser("close")
+    m.add_argument("--period", required=True, type=_period, help="day-month-year")
+    m.add_argument("--tables", required=True, help="folder of extracts, lookups and feeds")
+    m.add_argument("--histories", required=True, help="folder of the three histories")
+    m.add_argument("--out", required=True, help="export folder")
     a = sub.add_parser("review-analytics")
     a.add_argument("--reviews", required=True, help="review feed (Parquet)")
     a.add_argument("--ratings", required=True, help="daily page ratings (Parquet)")
@@ -143,6 +153,10 @@ def main(argv: list[str] | None = None) -> int:
                           args.french_headers)
         print(f"report written to {args.out}: {kpis.count()} periods")
         return 0
+    if args.job == "close":
+        kpis = close_month(spark, args.tables, args.histories, args.out, args.period)
+        print(f"period {args.period} closed: {kpis.count()} franchises, report in {args.out}")
+        return 0
     mode = "replace" if args.replace else "append"
     options = {"quarantine_path": args.quarantine} if getattr(args, "quarantine", None) else {}
     rows = SNAPSHOT_JOBS[args.job](spark, args.source, args.history, args.period, mode, **options)

@@ -176,3 +176,33 @@ SELECT erp_shop_id, date, previous_date,
   list_filter(earlier, lambda x: NOT list_contains(now, x)) AS lost
 FROM compared WHERE now <> earlier
 """
+
+# Looks at every shop in every month of its franchise.
+ACTIVE_SHOP_MOVEMENTS_SQL = """
+WITH periods AS (
+  SELECT franchise_label, shop_id, period, bool_or(shop_status = 'actif') AS active
+  FROM completion_history WHERE shop_status IS NOT NULL GROUP BY ALL),
+states AS (
+  SELECT franchise_label, shop_id, CAST(date_trunc('month', period) AS DATE) AS month, active FROM periods
+  QUALIFY row_number() OVER (PARTITION BY franchise_label, shop_id, date_trunc('month', period) ORDER BY period DESC) = 1),
+months AS (
+  SELECT franchise_label, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM states GROUP BY franchise_label),
+every AS (
+  SELECT m.franchise_label, m.month, d.shop_id, s.active
+  FROM months m JOIN (SELECT DISTINCT franchise_label, shop_id FROM states) d
+    ON m.franchise_label IS NOT DISTINCT FROM d.franchise_label
+  LEFT JOIN states s ON s.franchise_label IS NOT DISTINCT FROM m.franchise_label
+    AND s.shop_id = d.shop_id AND s.month = m.month),
+steps AS (
+  SELECT *, coalesce(lag(active) OVER w, false) AS was, count(active) OVER (
+      PARTITION BY franchise_label, shop_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 AS known
+  FROM every WINDOW w AS (PARTITION BY franchise_label, shop_id ORDER BY month))
+SELECT franchise_label, month, count(*) FILTER (WHERE was) AS opening,
+  count(*) FILTER (WHERE active AND NOT known) AS joined,
+  count(*) FILTER (WHERE active AND NOT was AND known) AS resumed,
+  count(*) FILTER (WHERE was AND NOT active) AS stopped,
+  count(*) FILTER (WHERE was AND active IS NULL) AS missing,
+  count(*) FILTER (WHERE active) AS closing
+FROM steps GROUP BY franchise_label, month
+"""

@@ -212,7 +212,7 @@ SUM_KPIS = {"impressions_sum": "impressions_total", "actions_sum": "actions_tota
 ZONES = ("red", "orange", "grey", "green")
 
 
-def _kpi_partials(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+def kpi_partials(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Mergeable KPI parts: row counts, exact decimal sums and value counts."""
     zone = F.col("color_category")
     parts = [F.count(F.lit(1)).alias("active_shops")]
@@ -230,7 +230,7 @@ def _merge_partials(parts: DataFrame, group_cols: list[str]) -> DataFrame:
     return parts.groupBy(*group_cols).agg(*[F.sum(c).alias(c) for c in summed])
 
 
-def _kpi_finals(parts: DataFrame, group_cols: list[str]) -> DataFrame:
+def kpi_finals(parts: DataFrame, group_cols: list[str]) -> DataFrame:
     def mean(name):
         return round2(F.col(f"_s_{name}").cast("double") / F.col(f"_n_{name}").cast("double"))
 
@@ -255,11 +255,11 @@ def kpis(detail: DataFrame, group_cols: list[str], active_label: str = ACTIVE,
             .where(F.col("shop_status") == F.lit(active_label)))
     if "_fkey" in group_cols:
         plain = ["franchise_label" if c == "_fkey" else c for c in group_cols]
-        parts = _kpi_partials(rows, plain).withColumn("_fkey", label_key("franchise_label"))
+        parts = kpi_partials(rows, plain).withColumn("_fkey", label_key("franchise_label"))
         parts = _merge_partials(parts.drop("franchise_label"), group_cols)
     else:
-        parts = _kpi_partials(rows, group_cols)
-    return _kpi_finals(parts, group_cols)
+        parts = kpi_partials(rows, group_cols)
+    return kpi_finals(parts, group_cols)
 
 
 def period_kpis(detail: DataFrame, **zone_params) -> DataFrame:

@@ -191,3 +191,33 @@ SELECT labels.franchise_label, c.period, c.red_count, c.orange_count, c.grey_cou
   c.green_count
 FROM labels JOIN c ON labels.k = c.k
 """
+
+
+_ALL_FRANCHISES = f"SELECT * EXCLUDE (k) FROM ({FRANCHISE_DETAIL_SQL}) WHERE franchise_label IS NOT NULL"
+
+REPORT_TOTALS_SQL = f"""
+SELECT 'shop' AS level, franchise_label, shop_id, * EXCLUDE (franchise_label, shop_id)
+FROM ({_kpis(_ALL_FRANCHISES, 'franchise_label, shop_id, period')})
+UNION ALL
+SELECT 'franchise', franchise_label, NULL, * EXCLUDE (franchise_label)
+FROM ({_kpis(_ALL_FRANCHISES, 'franchise_label, period')})
+UNION ALL
+SELECT 'network', NULL, NULL, * FROM ({_kpis(_ALL_FRANCHISES, 'period')})
+"""
+
+REPORT_JOIN_COVERAGE_SQL = f"""
+WITH labels AS (
+  SELECT DISTINCT franchise_label, {_key('franchise_label')} AS k
+  FROM completion_history WHERE franchise_label IS NOT NULL),
+d AS (SELECT *, count(*) OVER (PARTITION BY k, period, shop_id) AS copies
+      FROM ({FRANCHISE_DETAIL_SQL}) WHERE shop_status = 'actif')
+SELECT labels.franchise_label, period, count(*) AS detail_rows, count(DISTINCT shop_id) AS shops,
+  count(DISTINCT shop_id) FILTER (WHERE total_reviews IS NOT NULL) AS with_reviews,
+  count(DISTINCT shop_id) FILTER (WHERE rating IS NOT NULL) AS with_rating,
+  count(DISTINCT shop_id) FILTER (WHERE impressions_total IS NOT NULL) AS with_traffic,
+  count(DISTINCT shop_id) FILTER (WHERE total_reviews IS NOT NULL AND rating IS NOT NULL
+    AND impressions_total IS NOT NULL) AS complete,
+  count(DISTINCT shop_id) FILTER (WHERE copies > 1) AS repeated_shops
+FROM labels JOIN d ON labels.k = d.k
+GROUP BY labels.franchise_label, period
+"""

@@ -9,11 +9,14 @@ microseconds, so results do not depend on the session time zone.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import as_date, hours_between, utc_month, utc_timestamp
 from vitrine.functions.numbers import percent, round2, stable_mean
+from vitrine.functions.zones import RATING_THRESHOLD, REVIEW_THRESHOLD
 from vitrine.operators.lineage import materialized
 from vitrine.operators.ranking import global_top_k
 from vitrine.operators.selection import lower_median
@@ -133,6 +136,31 @@ def review_vs_page_rating(reviews: DataFrame, ratings: DataFrame,
             .select("page_id", "month", "reviews", "review_avg", "page_rating", "gap"))
 
 
+def reviews_to_green_zone(reviews: DataFrame, threshold: float = RATING_THRESHOLD, min_reviews: int = REVIEW_THRESHOLD,
+                          is_latest: bool = False) -> DataFrame:
+    """Per shop, the fewest further five-star reviews that bring it into the green zone.
+
+    The shop then has ``min_reviews`` reviews and a mean of at least ``threshold``, compared
+    in whole numbers: 4.2 is 42/10.  A threshold of 5 can be out of reach (null).
+    """
+    stars, per = Fraction(str(threshold)).as_integer_ratio()
+    if not 0 <= stars <= 5 * per:
+        raise ValueError(f"no mean of stars reaches {threshold}")
+    narrow = reviews if is_latest else latest_versions(
+        reviews.select("review_id", "ingested_at", "erp_shop_id", "rating"))
+    shops = (narrow.where(F.col("erp_shop_id").isNotNull()).groupBy("erp_shop_id")
+             .agg(F.count(F.lit(1)).alias("total_reviews"), F.count("rating").alias("rated_reviews"),
+                  F.coalesce(F.sum("rating"), F.lit(0)).alias("_stars")))
+    lacking = F.greatest(F.lit(stars) * F.col("rated_reviews") - F.lit(per) * F.col("_stars"), F.lit(0))
+    gain = 5 * per - stars  # what each five-star review adds to the balance
+    for_mean = F.ceil(lacking / gain) if gain else F.when(lacking == 0, F.lit(0))
+    few = F.greatest(F.lit(min_reviews) - F.col("total_reviews"), F.lit(0))
+    return shops.select(
+        "erp_shop_id", "total_reviews", "rated_reviews",
+        F.when(F.col("rated_reviews") > 0, F.col("_stars").cast("double") / F.col("rated_reviews")).alias("average_rating"),
+        F.when(for_mean.isNotNull(), F.greatest(for_mean, few)).cast("bigint").alias("reviews_needed"))
+
+
 def review_volume_hot_shops(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Shop ids holding the largest shares of review rows (ties kept)."""
     counts = reviews.groupBy("erp_shop_id").agg(F.count(F.lit(1)).alias("row_count"))
@@ -281,3 +309,7 @@ def run_review_volume_hot_shops(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_review_reply_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return review_reply_backfill(_reviews(spark, base_dir))
+
+
+def run_reviews_to_green_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews_to_green_zone(_reviews(spark, base_dir))

@@ -140,3 +140,19 @@ SELECT a.erp_shop_id, a.date, a.total_reviews, a.answered_reviews, a.response_ra
 FROM b a LEFT JOIN b p ON a.erp_shop_id IS NOT DISTINCT FROM p.erp_shop_id
   AND p.date = CAST(a.date - INTERVAL 1 MONTH AS DATE)
 """
+
+# Counts up one by one until the shop is in the green zone.
+REVIEWS_TO_GREEN_ZONE_SQL = """
+WITH latest AS (
+  SELECT DISTINCT ON (review_id) erp_shop_id, rating FROM review_extract
+  ORDER BY review_id, ingested_at DESC),
+shops AS (
+  SELECT erp_shop_id, count(*) AS total_reviews, count(rating) AS rated_reviews,
+    CAST(coalesce(sum(rating), 0) AS BIGINT) AS stars
+  FROM latest WHERE erp_shop_id IS NOT NULL GROUP BY erp_shop_id)
+SELECT erp_shop_id, total_reviews, rated_reviews,
+  CASE WHEN rated_reviews > 0 THEN stars / rated_reviews END AS average_rating,
+  list_filter(range(0, 51 + 6 * total_reviews), lambda k: total_reviews + k >= 50
+    AND 10 * (stars + 5 * k) >= 42 * (rated_reviews + k))[1] AS reviews_needed
+FROM shops
+"""

@@ -69,10 +69,16 @@ def review_reply_snapshot(reviews: DataFrame, period: str) -> DataFrame:
 
     All rows count (repeats included); a reply that is empty or blank is an
     answer.  Null shop ids form one group.  Shop attributes come together
-    from one row of the shop, the most recently loaded one.
+    from one row of the shop, the most recently loaded one; of several loaded
+    at once, that of the greatest review id.
     """
     period_date = parse_period(period)
-    order_col = "ingested_at" if "ingested_at" in reviews.columns else None
+    order_col = None
+    if "ingested_at" in reviews.columns:
+        # Both in one number, as a hash aggregation keeps no maximum of pairs.
+        loaded = F.unix_micros("ingested_at").cast("decimal(18,0)") * F.expr("10000000000000000000BD")
+        order_col = "_loaded"
+        reviews = reviews.withColumn(order_col, loaded + F.coalesce("review_id", F.lit(0)))
     measures = {
         "total_reviews": (F.count(F.lit(1)), F.sum),
         "answered_reviews": (F.count("review_reply"), F.sum),

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the traffic queries, at their defaults."""
 
+from vitrine.schemas import BOOLEAN_FLAGS
+
 _MONTH = "CAST(date_trunc('month', date) AS DATE)"
 
 
@@ -98,3 +100,32 @@ FROM b
 WHERE len(prior) >= 5 AND prior[CAST(ceil(len(prior) / 2.0) AS BIGINT)] > 0
   AND impressions > 3 * prior[CAST(ceil(len(prior) / 2.0) AS BIGINT)]
 """
+
+_FLAG_ROWS = " UNION ALL ".join(
+    f"SELECT shop_id, period, '{flag}' AS field, coalesce(bool_or({flag}), false) AS filled FROM completion_history GROUP BY ALL"
+    for flag in BOOLEAN_FLAGS)
+
+# Adds up the traffic of each shop and period from the daily rows.
+PROFILE_FIELD_TRAFFIC_LIFT_SQL = f"""
+WITH flags AS ({_FLAG_ROWS}),
+steps AS (
+  SELECT *, lag(filled) OVER (PARTITION BY shop_id, field ORDER BY period) AS was FROM flags
+  QUALIFY NOT was),
+feed AS (SELECT min(date) AS first, max(date) AS last FROM google_pages_performance_report),
+chosen AS (SELECT steps.* FROM steps, feed WHERE first <= period - 30 AND last >= period + 29),
+links AS (SELECT DISTINCT TRY_CAST(erp_shop_id AS BIGINT) AS shop_id, gmb_page_id AS page_id FROM lookup_myspace),
+sums AS (
+  SELECT c.shop_id, c.period, sum(t.business_impressions) FILTER (WHERE t.date < c.period) AS before,
+    sum(t.business_impressions) FILTER (WHERE t.date >= c.period) AS after
+  FROM (SELECT DISTINCT shop_id, period FROM chosen) c JOIN links USING (shop_id)
+  JOIN google_pages_performance_report t ON t.page_id = links.page_id
+    AND t.date BETWEEN c.period - 30 AND c.period + 29
+  GROUP BY ALL),
+totals AS (
+  SELECT field, filled, count(*) AS shop_periods, CAST(coalesce(sum(before), 0) AS BIGINT) AS impressions_before,
+    CAST(coalesce(sum(after), 0) AS BIGINT) AS impressions_after
+  FROM chosen LEFT JOIN sums USING (shop_id, period) GROUP BY field, filled)
+SELECT *, CASE WHEN impressions_before <> 0
+  THEN (impressions_after - impressions_before) * 100 / impressions_before END AS change_percent
+FROM totals
+"""

@@ -46,6 +46,12 @@ class SourceTables:
         self.jdbc_properties = jdbc_properties or {}
         self._frames: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> SourceTables:
+        """These tables with others in place of those named."""
+        self._frames |= {name: frame.select(*schemas.column_names(schemas.INPUT_SCHEMAS[name]))
+                         for name, frame in frames.items()}
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.INPUT_SCHEMAS:
             raise AttributeError(name)
