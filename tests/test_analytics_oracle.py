@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from vitrine.jobs import runs
-from vitrine.plans import (history, history_sql, movements, profile_lift, quality, quality_sql,
+from vitrine.plans import (duplicates, history, history_sql, movements, profile_lift, quality, quality_sql,
                            reviews, reviews_sql, traffic, traffic_sql)
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (history.run_low_rating_alerts, history_sql.LOW_RATING_ALERTS_SQL),
     (history.run_page_rating_trend, history_sql.PAGE_RATING_TREND_SQL),
     (history.run_daily_ratings_dedup, history_sql.DAILY_RATINGS_DEDUP_SQL),
+    (duplicates.run_listing_duplicate_shops, quality_sql.LISTING_DUPLICATE_SHOPS_SQL),
     (quality.run_listing_missing_fields, quality_sql.LISTING_MISSING_FIELDS_SQL),
     (runs.run_listing_validation_quarantine, quality_sql.LISTING_VALIDATION_QUARANTINE_SQL),
     (quality.run_status_disagreements, quality_sql.STATUS_DISAGREEMENTS_SQL),

@@ -145,3 +145,25 @@ FROM s LEFT JOIN c ON c.shop_id = s.shop_id LEFT JOIN r ON r.shop_id = s.shop_id
 LEFT JOIN g ON g.shop_id = s.shop_id LEFT JOIN p ON p.shop_id = s.shop_id
 LEFT JOIN t ON t.shop_id = s.shop_id
 """
+
+# Compares all pairs of shops.
+LISTING_DUPLICATE_SHOPS_SQL = r"""
+WITH plain AS (
+  SELECT DISTINCT shop_id,
+    nullif(trim(regexp_replace(lower(strip_accents(shop_label)), '\s+', ' ', 'g')), '') AS name,
+    nullif(trim(regexp_replace(lower(strip_accents(street)), '\s+', ' ', 'g')), '')
+      || chr(10) || nullif(trim(regexp_replace(lower(strip_accents(zip_code)), '\s+', ' ', 'g')), '') AS address,
+    nullif(trim(regexp_replace(lower(strip_accents(email_address)), '\s+', ' ', 'g')), '') AS email,
+    nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone
+  FROM listing_extract WHERE shop_id IS NOT NULL),
+names AS (SELECT DISTINCT shop_id, name FROM plain WHERE name IS NOT NULL),
+alike AS (
+  SELECT a.shop_id, b.shop_id AS other_shop_id, CAST(min(levenshtein(a.name, b.name)) AS INTEGER) AS name_distance
+  FROM names a JOIN names b ON a.shop_id < b.shop_id AND abs(length(a.name) - length(b.name)) <= 2
+  GROUP BY ALL HAVING min(levenshtein(a.name, b.name)) <= 2),
+contacts AS (UNPIVOT plain ON address, email, phone INTO NAME kind VALUE contact)
+SELECT shop_id, other_shop_id, name_distance, list_sort(list(DISTINCT a.kind)) AS shared
+FROM alike JOIN contacts a USING (shop_id)
+  JOIN contacts b ON b.shop_id = other_shop_id AND a.kind = b.kind AND a.contact = b.contact
+GROUP BY ALL
+"""

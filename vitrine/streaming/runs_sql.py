@@ -44,3 +44,12 @@ FROM d JOIN r ON r.page_id = d.page_id AND r.media IS NOT DISTINCT FROM d.media
   AND r.date = d.rating_date
 GROUP BY 1, 2, 3
 """
+
+TRAFFIC_SILENCE_ALERTS_SQL = """
+WITH days AS (
+  SELECT page_id, date, lead(date) OVER (PARTITION BY page_id ORDER BY date) AS resumed_date
+  FROM (SELECT DISTINCT page_id, date FROM google_pages_performance_report))
+SELECT page_id, date AS last_date, resumed_date FROM days
+WHERE coalesce(resumed_date - date > 60, true)
+  AND date + 60 <= (SELECT max(date) FROM google_pages_performance_report)
+"""
