@@ -36,6 +36,24 @@ def test_a_marked_wrapper_hides_no_article(wrapper, tag):
     assert main_blocks(wrapper.format(beside + article)) == ["A bridge", PROSE, PROSE]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<form id="aspnetForm">{}</form>', '<div class="content widget">{}</div>', '<form><div class="search-page">{}</div></form>',
+    '<form><article>{}</article></form>', '<div class="social"><main>{}</main></div>'])
+def test_a_page_in_a_form_or_a_named_wrapper(wrapper):
+    menu = '<nav><p>The menu of the town and all of its sites for you to see.</p></nav>'
+    page = f'{menu}<h1>A bridge</h1><p>{PROSE}</p><div class="ad">{PROSE}</div><p>{PROSE}</p><div class="comments"><p>{PROSE}</p></div>'
+    assert main_blocks(f"<body>{wrapper.format(page)}<footer>{PROSE}</footer></body>")[-2:] == [PROSE, PROSE]
+    search = "<form><label>Search</label><input></form>"
+    assert main_blocks(f"<body>{search}{wrapper.format(page)}</body>")[-2:] == [PROSE, PROSE]
+
+
+@pytest.mark.parametrize("page", [
+    "<form><label>Name</label><input><label>Password</label><input></form>", f'<div class="cookie-notice"><p>{PROSE}</p></div>',
+    f'<div class="comments"><p>{PROSE}</p></div>', f'<div class="search newsletter"><p>{PROSE}</p></div>', f"<aside>{PROSE}</aside>"])
+def test_pages_without_an_article(page):
+    assert main_blocks(f"<body>{page}</body>") == []
+
+
 @pytest.mark.parametrize("prose", [
     "В городе построили новый мост, и теперь по нему каждый день ходят все жители, которые живут у реки.",
     "W mieście zbudowano nowy most i codziennie chodzą po nim wszyscy mieszkańcy, którzy mieszkają nad rzeką.",
