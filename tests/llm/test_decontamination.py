@@ -27,9 +27,10 @@ def plain_search(text, items):
     return (len(mine), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
 
 
-@pytest.mark.parametrize("broadcast_up_to", [10**6, 0])
-def test_equals_a_plain_search(spark, monkeypatch, broadcast_up_to):
+@pytest.mark.parametrize("broadcast_up_to, stretch", [(10**6, 1000), (10**6, 7), (0, 1)])
+def test_equals_a_plain_search(spark, monkeypatch, broadcast_up_to, stretch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_GRAMS", broadcast_up_to)
+    monkeypatch.setattr(decontamination, "STRETCH", stretch)
     rng = random.Random(6)
     vocabulary = ["a", "B", "É", "é", "x1"]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([3, 7, 9, 10, 11, 14, 30])))) for i in range(25)]
@@ -51,6 +52,13 @@ def test_equals_a_plain_search(spark, monkeypatch, broadcast_up_to):
     assert clean == {i for i, r in got.items() if not r[-1]}
 
 
+def test_rows_are_judged_one_by_one(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(None, item), (None, "x"), (1, item), (1, "y"), (1, "y")], "doc_id bigint, text string")
+    left = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == [(1, "y"), (1, "y"), (None, "x")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     tests = spark.createDataFrame([], "item_id bigint, text string")

@@ -17,6 +17,8 @@ from vitrine.operators.lineage import materialized
 
 GRAM, WINDOW = 5, 6
 SPAN = GRAM + WINDOW - 1  # shortest shared run that counts, in words
+#: Long texts are read in stretches of so many words: every hash row carries its stretch.
+STRETCH = 1000
 #: Benchmark hashes are broadcast up to this many: 8 bytes each, some 64 MB in a hash table.
 MAX_BROADCAST_GRAMS = 1_000_000
 
@@ -42,6 +44,24 @@ def _places(count: Column) -> Column:
         F.array().cast("array<int>"))
 
 
+def stretches(docs: DataFrame) -> DataFrame:
+    """Documents in stretches of ``STRETCH`` words, each with SPAN more on both sides.
+
+    Columns: doc_id, n_words (of the text), words, first (place of the first of them) and
+    core (place of the first that isn't from the stretch before).  A text without words has
+    one stretch.
+    """
+    texts = docs.select("doc_id", words_of(F.col("text")).alias("words"))
+    cores = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRETCH))
+
+    def cut(core: Column) -> Column:
+        first = F.greatest(core - SPAN, F.lit(0))
+        return F.struct(core.alias("core"), first.alias("first"),
+                        F.slice("words", first + 1, core - first + STRETCH + SPAN).alias("words"))
+
+    return texts.select("doc_id", F.size("words").alias("n_words"), F.inline(F.transform(cores, cut)))
+
+
 def fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     """Adds a row for every kept hash: ``place`` of its first word, ``size``, ``gram``.
 
@@ -109,9 +129,11 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     index, short = benchmark_index(items)
     grams = index.select(F.col("gram").alias("_known")).distinct()
-    marks = fingerprints(docs.select("doc_id", words_of(F.col("text")).alias("words")), short)
-    columns = ("doc_id", F.size("words").alias("n_words"), "place", "size", "gram",
-               _around().alias("doc_words"))
+    # Hashes of the margins belong to the neighbouring stretches.
+    marks = fingerprints(stretches(docs), short).where(
+        "place < 0 and core = 0 or place + first >= core and place + first < core + " + str(STRETCH))
+    columns = ("doc_id", "n_words", F.when(F.col("place") < 0, -1).otherwise(F.col("place") + F.col("first")).alias("place"),
+               "size", "gram", _around().alias("doc_words"))
     is_hit = F.expr("place < 0 or _known is not null")
     if grams.count() <= MAX_BROADCAST_GRAMS:
         hits = marks.join(F.broadcast(grams), marks["gram"] == F.col("_known"), "left").where(is_hit).select(*columns)
@@ -145,13 +167,20 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without benchmark windows, with all their columns.
+def drop_contaminated(docs: DataFrame, items: DataFrame, row: Column | None = None) -> DataFrame:
+    """The rows without benchmark windows, with all their columns.
 
-    A null doc_id can't be told from others, so such rows stay.
+    Each row is judged by its own text; rows may share a doc_id or have none.  ``row`` is
+    different for every row and the same whenever ``docs`` is read; without it the rows are
+    numbered in a stored copy.
     """
-    found = find_benchmark_text(docs, items).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    if row is None:
+        keyed = materialized(docs.withColumn("_row", F.monotonically_increasing_id()))
+    else:
+        keyed = docs.withColumn("_row", row)
+    found = (find_benchmark_text(keyed.select(F.col("_row").alias("doc_id"), "text"), items)
+             .where("contaminated").select(F.col("doc_id").alias("_row")))
+    return keyed.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def run_decontamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,10 +37,14 @@ _LOOKALIKES = str.maketrans("аеорсухіјѕԁԛԝАВЕКМНОРСТХІ
 _DIGIT_WORDS = {w: str(n) for n, w in enumerate(
     "zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT_WORD = "|".join(_DIGIT_WORDS)
+#: The white space before a match is added to it later; looking for it here would take a
+#: long run of it apart at every place.
 _DISGUISE = re.compile(
     rf"(?P<digits>\b(?:{_DIGIT_WORD})(?:[ -]+(?:{_DIGIT_WORD}|[0-9]))+\b)"
-    r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[\w-]+(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)\w))"
-    r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))", re.IGNORECASE)
+    r"|(?P<at>[\[({<]\s*+at\s*+[\])}>]\s*+)"
+    r"|(?P<bare_at>(?<=\s)at\s++(?=[\w-]+(?:\s*+[\[({<]\s*+dot\s*+[\])}>]\s*+|\s++dot\s++)\w))"
+    r"|(?P<dot>[\[({<]\s*+dot\s*+[\])}>]\s*+)|(?P<bare_dot>(?<=\s)dot\s++(?=\w))", re.IGNORECASE)
+_WORD_END = re.compile(r"\w")
 
 
 def _word_hashes(words: str) -> np.ndarray:
@@ -106,13 +110,21 @@ def plain_form(text: str) -> tuple[str, list[int], list[int]] | None:
         straight = re.sub("[！-～]", lambda m: chr(ord(m[0]) - 0xFEE0), straight)
     parts, new_at, old_at, done, size = [], [0], [0], 0, 0
     for m in _DISGUISE.finditer(straight):
-        kind = m.lastgroup
-        sign = {"at": "@", "dot": "."}.get(kind) or "".join(
-            _DIGIT_WORDS.get(w.lower(), w) for w in re.findall(r"\w+", m[0]))
-        parts += [straight[done:m.start()], sign]
-        size += m.start() - done
+        kind, start = m.lastgroup, m.start()
+        sign = {"at": "@", "bare_at": "@", "dot": ".", "bare_dot": "."}.get(kind)
+        if sign:
+            while start > done and straight[start - 1].isspace():
+                start -= 1
+            apart = start < m.start()  # by white space that isn't part of the match before
+            if kind == "bare_at" and not apart or kind == "bare_dot" and not (
+                    apart and start and _WORD_END.match(straight, start - 1)):
+                continue
+        else:
+            sign = "".join(_DIGIT_WORDS.get(w.lower(), w) for w in re.findall(r"\w+", m[0]))
+        parts += [straight[done:start], sign]
+        size += start - done
         new_at += [size, size + len(sign)]
-        old_at += [m.start(), m.end()]
+        old_at += [start, m.end()]
         size, done = size + len(sign), m.end()
     if not parts and straight == text:
         return None
@@ -138,8 +150,14 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
         return old_at[k] + place - new_at[k]
 
     found = [(source(a, False), kind, source(b, True)) for a, kind, b in find_identifiers(new)]
-    return [(a, kind, b) for a, kind, b in found
-            if not any(k == kind and x <= a and b <= y for x, k, y in plain)]
+    of_kind = [[(x, y) for x, k, y in plain if k == kind] for kind in range(len(KINDS))]
+
+    def covered(start: int, kind: int, end: int) -> bool:
+        """Those of a kind don't overlap, so only the last one that begins before can cover."""
+        k = bisect_right(of_kind[kind], start, key=lambda span: span[0]) - 1
+        return k >= 0 and end <= of_kind[kind][k][1]
+
+    return [span for span in found if not covered(*span)]
 
 
 def render(spans: list[Span]) -> str:
