@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from vitrine.llm.token_shares import allocate, count_section_tokens, load_encoding, read_ranks
+from vitrine.llm.token_shares import (allocate, count_section_tokens, encode_whole, load_encoding,
+                                      read_ranks)
 
 
 def test_crossing_tokens_follow_the_rule():
@@ -30,3 +31,11 @@ def test_counts_add_up_to_the_whole_text(spark):
             assert "".join((text or "")[r["start"]:r["end"]] for r in got[i]) == (text or "")
             assert all((text or "")[r["start"]:r["end"]].count("\n") <= 1 for r in got[i])
     assert count_section_tokens(docs.limit(0), read_ranks()).count() == 0
+
+
+def test_very_long_white_space():
+    """Short of what the pattern can't take, both ways give the same ids."""
+    encoding, _ = load_encoding(read_ranks())
+    for text in ("a" + " " * 5000 + "b", "\n " * 3000, "x \n" + "\n" * 4000 + " y" + "\u3000" * 2500 + "1", " " * 2000):
+        assert encode_whole(encoding, text) == encoding.encode_ordinary(text)
+    assert len(encode_whole(encoding, "a" + " " * 3_000_000 + "b")) > 10

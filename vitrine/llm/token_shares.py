@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from vitrine.llm.inputs import read_corpus
 RANKS = "byte_bpe_50k.tiktoken"
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2000,}")
+
 
 @lru_cache(2)
 def load_encoding(ranks: bytes):
@@ -34,6 +37,21 @@ def load_encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=table, special_tokens={}), sizes
 
 
+def encode_whole(encoding, text: str) -> list[int]:
+    """Ids of a text, also with white space so long that the split pattern would fail on it.
+
+    The pattern takes a run of white space as one piece, but leaves its last character to
+    the word after it.  Long runs are taken out in the same way and encoded by themselves.
+    """
+    ids, done = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """Tokens per section.  Both divide the same bytes from 0 without gaps."""
     starts = np.r_[0, token_ends[:-1]]
@@ -64,7 +82,7 @@ def count_section_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
                     ends = np.flatnonzero(data == 10) + 1
                     if not len(ends) or ends[-1] < len(data):
                         ends = np.r_[ends, len(data)]
-                    ids = np.array(encoding.encode_ordinary(text or ""), np.int64)
+                    ids = np.array(encode_whole(encoding, text or ""), np.int64)
                     counts = allocate(np.cumsum(sizes[ids]), ends) if len(ids) else np.zeros(1, np.int64)
                     chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][np.r_[0, ends]]
                     owner.append(np.full(len(ends), i))

@@ -227,11 +227,13 @@ def tag(chain: Chain, data: np.ndarray, offsets: np.ndarray) -> dict:
     owner = words.text()[s.token]
     x = evidence(np.bincount(owner, p, len(offsets) - 1))
     spans: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-    for k in np.flatnonzero(p > 0.5):
-        begin, start, end = offsets[owner[k]], words.start[s.token[k]], words.end[s.token[k]]
-        at = int(((data[begin:start] & 0xC0) != 0x80).sum())
-        size = int(((data[start:end] & 0xC0) != 0x80).sum())
-        spans[owner[k]].append({"start": at, "end": at + size, "probability": float(p[k])})
+    toxic = np.flatnonzero(p > 0.5)
+    if len(toxic):
+        chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]  # code points before every byte
+        begin = chars[offsets[owner[toxic]]]
+        starts, ends = chars[words.start[s.token[toxic]]] - begin, chars[words.end[s.token[toxic]]] - begin
+        for k, start, end in zip(toxic.tolist(), starts.tolist(), ends.tolist()):
+            spans[owner[k]].append({"start": start, "end": end, "probability": float(p[k])})
     return {"score": 1 / (1 + np.exp(-(chain.slope * x + chain.offset))),
             "spans": pa.array(spans, _SPANS)}
 
