@@ -3,9 +3,10 @@
 Every round hangs each node's neighbours on its smallest neighbour: first the larger ones,
 then the smaller ones and the node itself.  Paths shrink by a constant factor each time,
 so the number of rounds grows with the logarithm of the longest chain, and rounds go on
-until nothing changes.  A round is an aggregation with map-side combine and a join that
-adaptive execution can split, so a node with very many neighbours is no bottleneck.
-Edges are checkpointed every round to keep lineage short.
+until nothing changes.  A round is an aggregation with map-side combine and a join.  The
+smallest neighbours are stored before the join: both its sides are then shuffled for it
+alone, and adaptive execution can split a node with very many neighbours.  Edges are
+checkpointed every round to keep lineage short.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = stars.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
             stars.select("low", "high"))
-        smallest = both.groupBy("node").agg(F.min("other").alias("_least"))
+        smallest = materialized(both.groupBy("node").agg(F.min("other").alias("_least")))
         larger = (both.where("other > node").join(smallest, "node")
                   .select(F.col("other").alias("node"), F.least("node", "_least").alias("other"))
                   .where("node != other").distinct())
-        least = larger.groupBy("node").agg(F.min("other").alias("low"))
+        larger = materialized(larger)
+        least = materialized(larger.groupBy("node").agg(F.min("other").alias("low")))
         stars = materialized(
             larger.join(least, "node").select(F.col("other").alias("high"), "low")
             .union(least).where("high != low").distinct())
