@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, discriminant, identifiers, near_copies, pieces
@@ -21,15 +21,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return discriminant.keep_good(docs, read_corpus(spark, base_dir, "labels"))
 
 
+def row_of_file() -> Column:
+    """What tells a row of a stored table from all others, whatever its ids."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The first document of every group of near copies: five-word runs, similarity 0.8."""
-    place = F.struct("_metadata.file_path", "_metadata.row_index")
-    return near_copies.keep_one_of_each(docs, size=5, percent=80, row=place)
+    return near_copies.keep_one_of_each(docs, size=5, percent=80, row=row_of_file())
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    return decontamination.drop_contaminated(docs, read_corpus(spark, base_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, read_corpus(spark, base_dir, "benchmark"), row=row_of_file())
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
