@@ -25,7 +25,7 @@ from vitrine.llm.words import byte_class, mix, span_hashes, text_slices
 MODEL = "piece_bpe_32k.model"
 _SPACE = "▁"
 _ANY_BYTE = byte_class((), False)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20  # of text encoded at once, which bounds a worker's memory
 
 
 class Vocabulary(NamedTuple):
