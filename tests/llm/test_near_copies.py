@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_copy
@@ -72,3 +73,18 @@ def test_nothing_to_compare(spark):
     assert sorted(map(tuple, group_near_copies(docs).collect()), key=str) == [
         (1, 0, 1), (2, 1, 2), (2, 1, 2), (None, 1, 2)]
     assert group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_a_common_passage_makes_no_pairs(spark):
+    """The sketch is as coarse here as in a very large corpus: it can't tell common n-grams from rare ones."""
+    passage = " ".join(f"common{i}" for i in range(20))
+    docs = spark.createDataFrame(
+        [(k, " ".join([passage, *(f"own{k}x{i}" for i in range(60))])) for k in range(300)], "doc_id bigint, text string").repartition(3)
+    table, order = near_copies.describe_sets(docs)
+    coarse = order._replace(rank=np.zeros_like(order.rank))
+
+    def pairs(order):
+        return near_copies.candidates(near_copies.first_fragments(docs, order, 4, 85), 85, near_copies.CROWD).count()
+
+    assert pairs(coarse) >= 299
+    assert pairs(near_copies.mark_shared(docs, table, coarse, 4, 85)) == 0

@@ -1,8 +1,10 @@
 """Groups of near copies, by an exact join of word n-gram sets cut into fragments.
 
-All n-grams have one global order, rarest first.  Two sets that overlap enough share an
-n-gram within the first fragment of that order, so overlaps are counted there first and
-summed for each pair of texts.  Pairs that can no longer reach the threshold drop out.
+All n-grams have one global order, rarest first.  It comes from a sketch of all n-grams,
+whose counters get coarse in a large corpus, and from an exact count of those that stand
+early in it: the ones that several texts share go behind all others.  Two sets that overlap
+enough share an n-gram within the first fragment of that order, so overlaps are counted
+there first and summed for each pair of texts.  Pairs that can no longer reach the threshold drop out.
 The rest form small clusters; the members of a cluster meet in blocks, where the
 remaining fragments are counted one by one and added up to the exact overlap.
 
@@ -14,6 +16,8 @@ to several blocks, each of which reports links that connect its members, not all
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,6 +35,9 @@ SHINGLE = 4
 PERCENT = 85
 #: Counters of the frequency sketch.  Their number changes the order and the cost, not the result.
 CELL_BITS = 20
+#: N-grams early in the order that stand in more texts than this go behind all others.  They are
+#: marked by the upper bits of their hash.  Both numbers change the cost, not the result.
+SHARED, MARK_BITS = 8, 25
 #: An n-gram shared by more classes than this makes a cluster instead of pairs.
 CROWD = 96
 #: Aims for the size of a block.
@@ -39,6 +46,19 @@ _SEGMENTS = 16
 _FAN_IN = 64
 
 
+class Order(NamedTuple):
+    """Global order of n-grams: rank of every sketch cell, and one bit for each mark."""
+
+    rank: np.ndarray
+    marks: np.ndarray
+
+    def places(self, gram: np.ndarray) -> np.ndarray:
+        """Six bits for every hash, smaller for n-grams that come earlier."""
+        mark = gram >> np.uint64(64 - MARK_BITS)
+        marked = self.marks[(mark >> np.uint64(3)).astype(np.int64)] >> (7 - (mark & np.uint64(7))).astype(np.uint8) & 1
+        return (self.rank[(gram >> np.uint64(64 - CELL_BITS)).astype(np.int64)] | marked << 5).astype(np.uint64)
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """(text, hash) of all runs of ``size`` words; of a shorter text, its only run."""
     at, gram = windows(words, size)
@@ -54,30 +74,30 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int,
-          rank: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+          order: Order | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first, grams, signature) of the sets of all texts, each in global order.
 
-    The upper bits of a gram are the rank of its sketch cell, so grams sort rarest first.
+    The upper bits of a gram are its place in the order, so grams sort rarest first.
     """
     owner, gram = shingles(split_words(data, offsets, SPACED_FOLDED), size)
     gram = mix(gram)
     key = gram >> np.uint64(6)
-    if rank is not None:
-        key |= rank[(gram >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
-    order = np.lexsort((key, owner))
-    owner, key = owner[order], key[order]
+    if order is not None:
+        key |= order.places(gram) << np.uint64(58)
+    by_text = np.lexsort((key, owner))
+    owner, key = owner[by_text], key[by_text]
     once = np.ones(len(key), bool)
     once[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
     owner, key = owner[once], key[once]
     first = np.searchsorted(owner, np.arange(len(offsets)))
-    bare = mix((key << np.uint64(6)) + np.uint64(1))  # the same with and without ranks
+    bare = mix((key << np.uint64(6)) + np.uint64(1))  # the same in any order
     total = np.zeros(len(key) + 1, np.uint64)
     np.cumsum(bare, out=total[1:])
     return first, key, mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def describe_sets(docs: DataFrame, size: int = SHINGLE) -> tuple[DataFrame, np.ndarray]:
-    """Set size and signature of every text, and the rank of every sketch cell by frequency.
+def describe_sets(docs: DataFrame, size: int = SHINGLE) -> tuple[DataFrame, Order]:
+    """Set size and signature of every text, and the order of n-grams by their frequency in a sketch.
 
     The sketch counts all n-grams of all texts.  Partial sketches are added in steps of
     ``_FAN_IN``, so no task holds more than that many.
@@ -127,7 +147,7 @@ def describe_sets(docs: DataFrame, size: int = SHINGLE) -> tuple[DataFrame, np.n
     for row in sketch.collect():  # always the fixed size of the sketch
         counts[row["segment"]] = np.frombuffer(row["counts"], np.int32)
     rank = np.log2(counts.ravel() + 1.0).astype(np.uint8)
-    return both.where("segment is null").select("doc_id", "n", "set_id"), rank
+    return both.where("segment is null").select("doc_id", "n", "set_id"), Order(rank, np.zeros(1 << MARK_BITS - 3, np.uint8))
 
 
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
@@ -135,23 +155,68 @@ def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
     return n - (percent * n + 99) // 100 + 1
 
 
-def first_fragments(docs: DataFrame, rank: np.ndarray, size: int, percent: int) -> DataFrame:
+def _first_grams(batches: Iterator[pa.RecordBatch], order: Order, size: int,
+                 length: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(gram, set_id, n) of the first ``length(n)`` members of every class, each class once."""
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        for _, data, offsets in text_slices(batch, "_text"):
+            first, key, signature = _sets(data, offsets, size, order)
+            n = np.diff(first)
+            new = np.zeros(len(n), bool)
+            new[np.unique(signature, return_index=True)[1]] = True
+            new &= (n > 0) & ~np.isin(signature, seen)
+            seen = np.r_[seen, signature[new]]
+            place = np.arange(len(key)) - np.repeat(first[:-1], n)
+            take = np.repeat(new, n) & (place < np.repeat(length(n), n))
+            owner = np.repeat(np.arange(len(n)), n)[take]
+            yield key[take], signature[owner], n[owner]
+
+
+def mark_shared(docs: DataFrame, table: DataFrame, order: Order, size: int, percent: int) -> Order:
+    """The order with the n-grams marked that several texts have in or near their first fragment.
+
+    Tasks count their own n-grams first.  The counts are added by range of hashes; the number
+    of ranges grows with the corpus, so each stays small.
+    """
+    grams = table.agg(F.sum("n")).first()[0] or 0
+    bits = min(max(4, math.ceil(math.log2(grams + 1)) - 23), MARK_BITS - 3)
+
+    def count(batches):
+        # Half as much again as the fragment, as what is marked makes room for what comes next.
+        for gram, _, _ in _first_grams(batches, order, size, lambda n: 3 * prefix_length(n, percent) // 2 + 8):
+            gram, times = np.unique(gram << np.uint64(6), return_counts=True)
+            times = np.minimum(times, 255).astype(np.uint8)
+            cuts = np.searchsorted(gram >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+            filled = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(filled, pa.int32()),
+                "grams": pa.array([gram[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+                "times": pa.array([times[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary())})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        gram = np.frombuffer(b"".join(rows["grams"]), np.uint64)
+        by_gram = np.argsort(gram)
+        gram, times = gram[by_gram], np.frombuffer(b"".join(rows["times"]), np.uint8)[by_gram]
+        start = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+        shared = gram[start[np.add.reduceat(times, start, dtype=np.int64) > SHARED]]
+        marks = np.zeros(1 << MARK_BITS - bits, bool)
+        marks[(shared >> np.uint64(64 - MARK_BITS)).astype(np.int64) % len(marks)] = True
+        return rows[["part"]].head(1).assign(marks=np.packbits(marks).tobytes())
+
+    marks = np.zeros((1 << bits, 1 << MARK_BITS - bits - 3), np.uint8)
+    counted = docs.select(F.col("text").alias("_text")).mapInArrow(count, "part int, grams binary, times binary")
+    for row in counted.groupBy("part").applyInPandas(add, "part int, marks binary").collect():  # a fixed size in all
+        marks[row["part"]] = np.frombuffer(row["marks"], np.uint8)
+    return order._replace(marks=marks.ravel())
+
+
+def first_fragments(docs: DataFrame, order: Order, size: int, percent: int) -> DataFrame:
     """The first fragment of every class: gram, set_id, n.  A task puts out a class once."""
     def run(batches):
-        seen = np.zeros(0, np.int64)
-        for batch in batches:
-            for _, data, offsets in text_slices(batch, "_text"):
-                first, key, signature = _sets(data, offsets, size, rank)
-                n = np.diff(first)
-                new = np.zeros(len(n), bool)
-                new[np.unique(signature, return_index=True)[1]] = True
-                new &= (n > 0) & ~np.isin(signature, seen)
-                seen = np.r_[seen, signature[new]]
-                place = np.arange(len(key)) - np.repeat(first[:-1], n)
-                take = np.repeat(new, n) & (place < np.repeat(prefix_length(n, percent), n))
-                owner = np.repeat(np.arange(len(n)), n)[take]
-                yield pa.RecordBatch.from_pydict({
-                    "gram": key[take].view(np.int64), "set_id": signature[owner], "n": n[owner].astype(np.int32)})
+        for gram, set_id, n in _first_grams(batches, order, size, lambda n: prefix_length(n, percent)):
+            yield pa.RecordBatch.from_pydict({
+                "gram": gram.view(np.int64), "set_id": set_id, "n": n.astype(np.int32)})
 
     return docs.select(F.col("text").alias("_text")).mapInArrow(run, "gram bigint, set_id bigint, n int")
 
@@ -253,7 +318,7 @@ def deal_blocks(clusters: DataFrame, classes: DataFrame) -> DataFrame:
         "set_id", F.inline(F.when(F.col("parts") == 1, shared).otherwise(own)))
 
 
-def whole_sets(docs: DataFrame, wanted: DataFrame, rank: np.ndarray, size: int) -> DataFrame:
+def whole_sets(docs: DataFrame, wanted: DataFrame, order: Order, size: int) -> DataFrame:
     """All grams of the classes in ``wanted`` (set_id), and of a few others: set_id, grams.
 
     A bitmap of fixed size tells the tasks which classes to put out; its chance hits are
@@ -274,7 +339,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, rank: np.ndarray, size: int)
         chosen, seen = np.unpackbits(packed).astype(bool), np.zeros(0, np.int64)
         for batch in batches:
             for _, data, offsets in text_slices(batch, "_text"):
-                first, key, signature = _sets(data, offsets, size, rank)
+                first, key, signature = _sets(data, offsets, size, order)
                 new = np.zeros(len(signature), bool)
                 new[np.unique(signature, return_index=True)[1]] = True
                 new &= chosen[(signature.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)]
@@ -348,12 +413,13 @@ def group_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCE
     fewer words has one run, and a null or empty text is linked with nothing.  Repeated
     rows are each answered; a null doc_id is in a group but never names it.
     """
-    table, rank = describe_sets(docs, size)
-    pairs = candidates(first_fragments(docs, rank, size, percent), percent, CROWD)
+    table, order = describe_sets(docs, size)
+    order = mark_shared(docs, table, order, size, percent)
+    pairs = candidates(first_fragments(docs, order, size, percent), percent, CROWD)
     clusters = connected_components(close_pairs(pairs, percent))
     classes = table.where("n > 0").groupBy("set_id").agg(F.max("n").alias("n"))
     blocks = materialized(deal_blocks(clusters, classes))
-    links = (whole_sets(docs, blocks.select("set_id"), rank, size).join(blocks, "set_id")
+    links = (whole_sets(docs, blocks.select("set_id"), order, size).join(blocks, "set_id")
              .groupBy("home", "i", "j").applyInPandas(
                  lambda sets: connect_block(sets, percent), "a bigint, b bigint"))
     groups = connected_components(links).select(F.col("node").alias("set_id"), "component")
