@@ -129,8 +129,9 @@ def update_alerts(batch: DataFrame, alerts_path: str, hours: int = 48) -> None:
         batch_days = dict(by_day.collect())  # calendar days of one batch: a short list
         if not batch_days:
             return
+        # Rows of a day are brought together before each write: few files per day and batch.
         (batch.select("review_id", "answered_in_time", "latest", F.explode("days").alias("created_day"))
-         .write.mode("append").partitionBy("created_day").parquet(summaries))
+         .repartition("created_day").write.mode("append").partitionBy("created_day").parquet(summaries))
         before = read_stored(spark, clock, "newest BIGINT").agg(F.max("newest")).first()[0]
         newest = max(batch_days.values()) if before is None else max(before, *batch_days.values())
         due_until = newest - hours * 3_600_000_000
@@ -158,7 +159,7 @@ def update_alerts(batch: DataFrame, alerts_path: str, hours: int = 48) -> None:
                  (F.coalesce("last.step", F.lit(0)) + 1).alias("step"),
                  utc_date("latest.created_at").alias("created_day"))
          .where(F.col("event").isNotNull())
-         .write.mode("append").partitionBy("created_day").parquet(events))
+         .repartition("created_day").write.mode("append").partitionBy("created_day").parquet(events))
         spark.range(1).select(F.lit(newest).alias("newest")).coalesce(1).write.mode("append").parquet(clock)
     finally:
         batch.unpersist()
