@@ -13,6 +13,8 @@ from vitrine import schemas
 from vitrine.functions.text import plain_text
 from vitrine.jobs.page_reach import page_reach, refresh_page_reach
 from vitrine.models import traffic_forecast
+from vitrine.operators.lineage import materialized
+from vitrine.plans import duplicates
 from vitrine.plans.duplicates import listing_duplicate_shops
 from vitrine.sources.tables import read_table
 from vitrine.streaming import runs_sql, silence
@@ -54,6 +56,21 @@ def test_duplicates_by_any_row_of_a_shop(spark):
     assert got == [(1, 2, 1, ["address", "email"])]  # "Est" is three edits from "Sud"
 
 
+def test_forms_of_names_are_made_in_many_tasks(spark, monkeypatch):
+    """The names are small, but their forms are not: no single task makes them all."""
+    made = []
+    monkeypatch.setattr(duplicates, "TASK_FORMS", 2000)
+    monkeypatch.setattr(duplicates, "materialized", lambda df: made.append(materialized(df)) or made[-1])
+    rows = [(i, f"Agence {i:04}", None, None, None, "33100") for i in range(0, 4000, 50)]
+    rows += [(10_000 + i, name, *rest) for i, name, *rest in rows]
+    got = listing_duplicate_shops(listing(spark, rows)).where("name_distance = 0")
+    assert {(r.shop_id, r.other_shop_id) for r in got.collect()} == {(i, 10_000 + i) for i in range(0, 4000, 50)}
+    forms = next(df for df in made if "form" in df.columns)
+    per_task = forms.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < per_task[1] / 3
+    assert forms.count() == forms.distinct().count()  # equal names are taken once, so nothing is left to merge
+
+
 def feed(spark, rows):
     frame = spark.createDataFrame([(p, d, v) for p, d, v in rows], "page_id string, date date, business_impressions bigint")
     return frame.selectExpr(*[c if c in frame.columns else f"cast(null as bigint) as {c}"
