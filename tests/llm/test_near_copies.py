@@ -88,3 +88,13 @@ def test_a_common_passage_makes_no_pairs(spark):
 
     assert pairs(coarse) >= 299
     assert pairs(near_copies.mark_shared(docs, table, coarse, 4, 85)) == 0
+
+
+def test_sets_too_small_for_a_link_make_no_pairs(spark):
+    """With five or fewer n-grams only an equal set is close enough, and equal sets are one class anyway."""
+    docs = spark.createDataFrame([(k, " ".join(["a", "b", "c", "d", "e", "f", "g"][:3 + k % 5] + [f"own{k}", "x"]))
+                                  for k in range(40)], "doc_id bigint, text string")
+    table, order = near_copies.describe_sets(docs)
+    sizes = {r.set_id: r.n for r in table.collect()}
+    compared = {r.set_id for r in near_copies.first_fragments(docs, order, 4, 85).collect()}
+    assert compared == {s for s, n in sizes.items() if n > 5} != set(sizes)

@@ -42,6 +42,8 @@ SHARED, MARK_BITS = 8, 25
 CROWD = 96
 #: Aims for the size of a block.
 BLOCK_SHINGLES, BLOCK_CLASSES = 400_000, 1200
+#: Text looked at together; its arrays stay in a processor's cache.
+SLICE_BYTES = 512 << 10
 _SEGMENTS = 16
 _FAN_IN = 64
 
@@ -60,17 +62,22 @@ class Order(NamedTuple):
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of all runs of ``size`` words; of a shorter text, its only run."""
-    at, gram = windows(words, size)
-    owner = words.text()[at]
-    for n in range(1, size):
-        short = np.flatnonzero(np.diff(words.first) == n)
-        if len(short):
-            total = np.zeros(len(short), np.uint64)
-            for k in range(n):
-                total = mix(total + words.hash[words.first[short] + k] + np.uint64(n))
-            owner, gram = np.r_[owner, short], np.r_[gram, total]
-    return owner, gram
+    """(first, hash) of all runs of ``size`` words, text by text; of a shorter text, its only run."""
+    _, gram = windows(words, size)
+    n = np.diff(words.first)
+    first = np.r_[0, np.cumsum(np.maximum(n - size + 1, np.minimum(n, 1)))]
+    short = np.flatnonzero((n > 0) & (n < size))
+    if len(short):
+        total = np.zeros(len(short), np.uint64)
+        for k in range(size - 1):
+            more = n[short] > k
+            total[more] = mix(total[more] + words.hash[words.first[short[more]] + k] + n[short[more]].astype(np.uint64))
+        whole = np.ones(first[-1], bool)
+        whole[first[short]] = False
+        every = np.empty(first[-1], np.uint64)
+        every[whole], every[first[short]] = gram, total
+        gram = every
+    return first, gram
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int,
@@ -79,17 +86,18 @@ def _sets(data: np.ndarray, offsets: np.ndarray, size: int,
 
     The upper bits of a gram are its place in the order, so grams sort rarest first.
     """
-    owner, gram = shingles(split_words(data, offsets, SPACED_FOLDED), size)
+    first, gram = shingles(split_words(data, offsets, SPACED_FOLDED), size)
     gram = mix(gram)
     key = gram >> np.uint64(6)
     if order is not None:
         key |= order.places(gram) << np.uint64(58)
-    by_text = np.lexsort((key, owner))
-    owner, key = owner[by_text], key[by_text]
-    once = np.ones(len(key), bool)
-    once[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
-    owner, key = owner[once], key[once]
-    first = np.searchsorted(owner, np.arange(len(offsets)))
+    for start, end in zip(first[:-1].tolist(), first[1:].tolist()):  # far faster than one sort by text and key
+        key[start:end].sort()
+    once = np.ones(len(key) + 1, bool)
+    once[1:-1] = key[1:] != key[:-1]
+    once[first] = True
+    key = key[once[:-1]]
+    first = np.r_[0, np.cumsum(once[:-1])][first]
     bare = mix((key << np.uint64(6)) + np.uint64(1))  # the same in any order
     total = np.zeros(len(key) + 1, np.uint64)
     np.cumsum(bare, out=total[1:])
@@ -107,7 +115,7 @@ def describe_sets(docs: DataFrame, size: int = SHINGLE) -> tuple[DataFrame, Orde
     def run(batches):
         counts = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "_text"):
+            for rows, data, offsets in text_slices(batch, "_text", SLICE_BYTES):
                 first, key, signature = _sets(data, offsets, size, None)
                 counts += np.bincount((key >> np.uint64(58 - CELL_BITS)).astype(np.int64), minlength=len(counts))
                 n = np.diff(first)
@@ -151,8 +159,11 @@ def describe_sets(docs: DataFrame, size: int = SHINGLE) -> tuple[DataFrame, Orde
 
 
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
-    """Size of the first fragment: two linked sets share one of their first so many members."""
-    return n - (percent * n + 99) // 100 + 1
+    """Size of the first fragment: two linked sets share one of their first so many members.
+
+    A set too small to be linked with any but an equal one has none.
+    """
+    return np.where(100 * n >= percent * (n + 1), n - (percent * n + 99) // 100 + 1, 0)
 
 
 def _first_grams(batches: Iterator[pa.RecordBatch], order: Order, size: int,
@@ -160,7 +171,7 @@ def _first_grams(batches: Iterator[pa.RecordBatch], order: Order, size: int,
     """(gram, set_id, n) of the first ``length(n)`` members of every class, each class once."""
     seen = np.zeros(0, np.int64)
     for batch in batches:
-        for _, data, offsets in text_slices(batch, "_text"):
+        for _, data, offsets in text_slices(batch, "_text", SLICE_BYTES):
             first, key, signature = _sets(data, offsets, size, order)
             n = np.diff(first)
             new = np.zeros(len(n), bool)
@@ -232,18 +243,22 @@ def _pairs(low: np.ndarray, high: np.ndarray, crowded: bool, percent: int) -> pa
         "nb": high[2][fits].astype(np.int32), "crowded": np.full(int(fits.sum()), crowded)})
 
 
-def _whole_groups(rows: np.ndarray, percent: int, crowd: int):
+def _whole_groups(rows: np.ndarray, percent: int, crowd: int) -> Iterator[pa.RecordBatch]:
     """Candidates of complete groups, sorted by gram."""
     start = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]]) if rows.shape[1] else np.zeros(0, int)
     size = np.diff(np.r_[start, rows.shape[1]])
     crowded = np.repeat(size > crowd, size)
     yield _pairs(rows[:, np.repeat(start, size)[crowded]], rows[:, crowded], True, percent)
     left = np.repeat(start + size, size) - np.arange(rows.shape[1])  # rows to the end of the group
-    for step in range(1, crowd):
-        at = np.flatnonzero((left > step) & ~crowded)
+    at = np.flatnonzero((left > 1) & ~crowded)
+    low, high = [at], [at + 1]
+    for step in range(2, crowd):
+        at = at[left[at] > step]
         if not len(at):
             break
-        yield _pairs(rows[:, at], rows[:, at + step], False, percent)
+        low.append(at)
+        high.append(at + step)
+    yield _pairs(rows[:, np.concatenate(low)], rows[:, np.concatenate(high)], False, percent)
 
 
 def candidates(fragments: DataFrame, percent: int, crowd: int) -> DataFrame:
@@ -338,7 +353,7 @@ def whole_sets(docs: DataFrame, wanted: DataFrame, order: Order, size: int) -> D
     def run(batches):
         chosen, seen = np.unpackbits(packed).astype(bool), np.zeros(0, np.int64)
         for batch in batches:
-            for _, data, offsets in text_slices(batch, "_text"):
+            for _, data, offsets in text_slices(batch, "_text", SLICE_BYTES):
                 first, key, signature = _sets(data, offsets, size, order)
                 new = np.zeros(len(signature), bool)
                 new[np.unique(signature, return_index=True)[1]] = True

@@ -112,10 +112,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, kind: ByteClass) -> Words
     cuts = offsets[1:-1]
     begins[cuts] = inside[cuts]  # a text's end also ends its last word
     start = np.flatnonzero(begins)
-    stops = ~inside
-    stops[offsets[1:]] = True
-    ends = np.flatnonzero(stops)
-    end = ends[np.searchsorted(ends, start, "right")] if len(start) else start
+    ends = ~inside
+    ends[offsets[1:]] = True
+    ends[1:] &= inside[:-1]
+    ends[0] = False
+    end = np.flatnonzero(ends)
     first = np.searchsorted(start, offsets)
     return Words(first, start, end, span_hashes(data, start, kind))
 
